@@ -441,18 +441,6 @@ CREATE_FACT_SQL = (
     f"\ndim_game AS ({LOAD_GAME_DIMENSION_SQL})" + _fact("dim_athlete", "dim_event", "dim_game")
 )
 
-WRITE_TABLE_SWAP_SQL = "SELECT * FROM athlete_versions"
-
-READ_PRIOR_DIMENSION_SQL = "SELECT * FROM athlete_versions"
-
-# Streaming jobs: their final state, stated over the whole input.
-STREAM_DEDUPE_ENTRIES_SQL = f"SELECT {_ENTRY_COLS}, min(load_date) AS first_load FROM athlete_entries GROUP BY ALL"
-
-STREAM_MEDAL_TALLY_SQL = f"""
-WITH d AS (SELECT DISTINCT {_ENTRY_COLS} FROM athlete_entries WHERE ID IS NOT NULL)
-SELECT upper(NOC) AS NOC, Year, CAST(count(*) AS BIGINT) AS entries, CAST(sum({_MEDAL}) AS BIGINT) AS medals
-FROM d GROUP BY upper(NOC), Year"""
-
 QUERIES = {
     "dedupe_rows": DEDUPE_ROWS_SQL,
     "drop_null_keys": DROP_NULL_KEYS_SQL,
@@ -513,8 +501,4 @@ QUERIES = {
     "fact_orphan_report": FACT_ORPHAN_REPORT_SQL,
     "audit_fact_completeness": AUDIT_FACT_COMPLETENESS_SQL,
     "create_fact": CREATE_FACT_SQL,
-    "write_table_swap": WRITE_TABLE_SWAP_SQL,
-    "read_prior_dimension": READ_PRIOR_DIMENSION_SQL,
-    "stream_dedupe_entries": STREAM_DEDUPE_ENTRIES_SQL,
-    "stream_medal_tally": STREAM_MEDAL_TALLY_SQL,
 }
