@@ -34,15 +34,16 @@ def medal_tally(clean: DataFrame, by_profile: str = "NOC", by_entry: str = "Year
     """Entries and medals per (profile attribute, entry attribute).
 
     Each entry is attributed to its athlete's latest profile (the current type 2 version
-    of a first load).  Plan: one aggregate per (ID, Year) that also keeps that group's
-    greatest profile; the latest profile per ID is the max of those, a second and much
-    smaller aggregate; the two join on ID and a final small aggregate gives the tally.
+    of a first load).  Plan: one partial aggregate per (ID, Year) that also keeps that
+    group's greatest profile; the latest profile per ID is the max of those over a window
+    partitioned by ID, whose partitions hold one row per year of an athlete (small even
+    for a placeholder ID that holds many entries); a final small aggregate gives the
+    tally.  The entries are shuffled once.
     """
     per = clean.groupBy("ID", by_entry).agg(
         F.count(F.lit(1)).alias("_entries"), _medal_count().alias("_medals"), F.max(_profile_struct()).alias("_best")
     )
-    latest = per.groupBy("ID").agg(F.max("_best").alias("_latest"))
-    joined = per.join(latest, "ID", "inner")
+    joined = per.withColumn("_latest", F.max("_best").over(Window.partitionBy("ID")))
     return joined.groupBy(F.col(f"_latest.{by_profile}").alias(by_profile), F.col(by_entry)).agg(
         F.sum("_entries").cast("long").alias("entries"), F.sum("_medals").cast("long").alias("medals")
     )

@@ -16,7 +16,8 @@ already-merged snapshot changes nothing, and a type 0 append of known members ad
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +89,25 @@ def transform_silver(spark: SparkSession, bronze: DataFrame, layout: Layout,
     the entity tables are then derived from that stored table, not from Bronze again.
     """
     clean = write_table(athletes.clean_entries(bronze, fills), layout.clean)
-    write_table(athletes.athlete_members(clean), layout.silver("athlete_clean"))
-    write_table(athletes.event_members(clean), layout.silver("event_clean"))
-    write_table(athletes.game_members(clean), layout.silver("game_clean"))
+    run_together([
+        lambda: write_table(athletes.athlete_members(clean), layout.silver("athlete_clean")),
+        lambda: write_table(athletes.event_members(clean), layout.silver("event_clean")),
+        lambda: write_table(athletes.game_members(clean), layout.silver("game_clean")),
+    ])
     return clean
 
 
+def run_together(jobs: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Run independent writes as concurrent Spark jobs; the first failure is raised.
+
+    Small tables leave most executors idle; submitting them together lets the scheduler
+    interleave their tasks.
+    """
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def _prior(spark: SparkSession, layout: Layout, name: str, prior: Mapping[str, DataFrame] | None) -> DataFrame | None:
     stored = read_if_exists(spark, layout.gold(name))
     if stored is not None:
@@ -108,14 +122,20 @@ def create_dimensions(spark: SparkSession, clean: DataFrame, layout: Layout, loa
     Prior state is the stored Gold table; ``prior`` seeds a warehouse whose Gold layer is
     still empty.  Each staged dimension passes a key audit before it is swapped in.
     """
-    out = {}
-    athlete = athletes.load_athlete_dimension(clean, _prior(spark, layout, "dim_athlete", prior), load_ts)
-    out["dim_athlete"] = write_table(athlete, layout.gold("dim_athlete"), check=key_audit("dim_athlete", ATHLETE_KEY))
-    event = athletes.load_event_dimension(clean, load_ts)
-    out["dim_event"] = write_table(event, layout.gold("dim_event"), check=key_audit("dim_event", EVENT_KEY))
-    game = athletes.load_game_dimension(clean, _prior(spark, layout, "dim_game", prior), load_ts)
-    out["dim_game"] = write_table(game, layout.gold("dim_game"), check=key_audit("dim_game", GAME_KEY))
-    return out
+    def athlete() -> DataFrame:
+        dim = athletes.load_athlete_dimension(clean, _prior(spark, layout, "dim_athlete", prior), load_ts)
+        return write_table(dim, layout.gold("dim_athlete"), check=key_audit("dim_athlete", ATHLETE_KEY))
+
+    def event() -> DataFrame:
+        dim = athletes.load_event_dimension(clean, load_ts)
+        return write_table(dim, layout.gold("dim_event"), check=key_audit("dim_event", EVENT_KEY))
+
+    def game() -> DataFrame:
+        dim = athletes.load_game_dimension(clean, _prior(spark, layout, "dim_game", prior), load_ts)
+        return write_table(dim, layout.gold("dim_game"), check=key_audit("dim_game", GAME_KEY))
+
+    written = run_together([athlete, event, game])
+    return dict(zip(["dim_athlete", "dim_event", "dim_game"], written))
 
 
 def create_fact(spark: SparkSession, clean: DataFrame, dims: Mapping[str, DataFrame], layout: Layout,

@@ -53,19 +53,14 @@ def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
-def _versions(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
-    """(all version numbers, published version numbers), ascending."""
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    all_v, published = [], []
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """All version numbers under ``path``, ascending (published or not)."""
+    out = []
     for name, is_dir in _children(spark, path):
         m = _VERSION.match(name)
         if is_dir and m:
-            n = int(m.group(1))
-            all_v.append(n)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/{PUBLISHED}")):
-                published.append(n)
-    return sorted(all_v), sorted(published)
+            out.append(int(m.group(1)))
+    return sorted(out)
 
 
 def _version_path(path: str, n: int) -> str:
@@ -73,9 +68,13 @@ def _version_path(path: str, n: int) -> str:
 
 
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the live version, or None when the path holds no versioned table."""
-    _, published = _versions(spark, path)
-    return _version_path(path, published[-1]) if published else None
+    """Folder of the live version (the newest published), or None when there is none."""
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    for n in reversed(_versions(spark, path)):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_version_path(path, n)}/{PUBLISHED}")):
+            return _version_path(path, n)
+    return None
 
 
 def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
@@ -126,7 +125,7 @@ def write_table(
     spark = df.sparkSession
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
-    all_v, _ = _versions(spark, path)
+    all_v = _versions(spark, path)
     target = _version_path(path, (all_v[-1] + 1) if all_v else 1)
     created = False
     try:
@@ -135,7 +134,7 @@ def write_table(
             writer = writer.partitionBy(*partition_by)
         created = True
         writer.parquet(target)
-        staged = spark.read.parquet(target)
+        staged = _read_written(spark, target, df, partition_by)
         if check is not None:
             check(staged)
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{PUBLISHED}"), False).close()
@@ -143,7 +142,14 @@ def write_table(
         if created:
             fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
         raise
-    return spark.read.parquet(target)
+    return _read_written(spark, target, df, partition_by)
+
+
+def _read_written(spark: SparkSession, target: str, df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Read a just-written version; its schema is known, so no footer scan is needed."""
+    if partition_by:
+        return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
