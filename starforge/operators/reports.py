@@ -49,6 +49,24 @@ def medal_tally(clean: DataFrame, by_profile: str = "NOC", by_entry: str = "Year
     )
 
 
+def star_tally(fact: DataFrame, dim_athlete: DataFrame, dim_game: DataFrame,
+               by_athlete: str = "NOC", by_game: str = "Year") -> DataFrame:
+    """Entries and medals per (athlete attribute, edition attribute) read from the star schema.
+
+    The fact is first reduced to one row per (athlete_key, game_key), so the joins see one
+    row per athlete and edition; the athlete side is the current version of each key.
+    """
+    per = fact.groupBy(ATHLETE_KEY, GAME_KEY).agg(
+        F.count(F.lit(1)).alias("_entries"), F.sum("medal_count").alias("_medals")
+    )
+    athletes = dim_athlete.filter(F.col(CURRENT_FLAG)).select(ATHLETE_KEY, by_athlete)
+    games = dim_game.select(GAME_KEY, by_game)
+    joined = per.join(athletes, ATHLETE_KEY, "left").join(games, GAME_KEY, "left")
+    return joined.groupBy(by_athlete, by_game).agg(
+        F.sum("_entries").cast("long").alias("entries"), F.sum("_medals").cast("long").alias("medals")
+    )
+
+
 def medal_tally_by_sport_edition(clean: DataFrame) -> DataFrame:
     """Entries, distinct athletes and medals of each colour per (Year, Season, City, Sport).
 

@@ -66,6 +66,20 @@ def medal_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.medal_tally(clean(spark, data_dir)).select("NOC", "Year", "entries", "medals")
 
 
+def medal_tally_star(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> DataFrame:
+    """Entries and medals per country code and edition year, read from the stored star schema.
+
+    A first load (no prior dimensions) is written to a fresh warehouse folder, then the
+    tally joins the fact to the athletes' current versions and to the game dimension.  An
+    entry whose edition has a null part finds no game member and counts under a null Year.
+    """
+    layout = warehouse.Layout(work_dir(spark, "star"))
+    c = warehouse.transform_silver(spark, entries(spark, data_dir), layout)
+    dims = warehouse.create_dimensions(spark, c, layout, load_ts)
+    fact = warehouse.create_fact(spark, c, dims, layout, load_ts)
+    return reports.star_tally(fact, dims["dim_athlete"], dims["dim_game"]).select("NOC", "Year", "entries", "medals")
+
+
 def medal_tally_by_sport_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.medal_tally_by_sport_edition(clean(spark, data_dir))
 

@@ -89,6 +89,11 @@ MEDAL_TALLY_SQL = f"""WITH {LATEST_CTE}
 SELECT l.NOC, c.Year, CAST(count(*) AS BIGINT) AS entries, CAST(sum({_MEDAL.replace('Medal', 'c.Medal')}) AS BIGINT) AS medals
 FROM clean c JOIN latest l ON c.ID = l.ID GROUP BY l.NOC, c.Year"""
 
+MEDAL_TALLY_STAR_SQL = f"""WITH {LATEST_CTE}
+SELECT l.NOC, CASE WHEN c.Year IS NOT NULL AND c.Season IS NOT NULL AND c.City IS NOT NULL THEN c.Year END AS Year,
+  CAST(count(*) AS BIGINT) AS entries, CAST(sum({_MEDAL.replace('Medal', 'c.Medal')}) AS BIGINT) AS medals
+FROM clean c LEFT JOIN latest l ON c.ID = l.ID GROUP BY 1, 2"""
+
 MEDAL_TALLY_BY_SPORT_EDITION_SQL = f"""WITH {CLEAN_CTE}
 SELECT Year, Season, City, Sport, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT ID) AS BIGINT) AS athletes,
   CAST(count(*) FILTER (WHERE Medal = 'Gold') AS BIGINT) AS gold,
@@ -458,6 +463,7 @@ QUERIES = {
     "latest_per_key": LATEST_PER_KEY_SQL,
     "presence_flag": PRESENCE_FLAG_SQL,
     "medal_tally": MEDAL_TALLY_SQL,
+    "medal_tally_star": MEDAL_TALLY_STAR_SQL,
     "medal_tally_by_sport_edition": MEDAL_TALLY_BY_SPORT_EDITION_SQL,
     "noc_medal_table": NOC_MEDAL_TABLE_SQL,
     "top_medalists": TOP_MEDALISTS_SQL,
