@@ -58,10 +58,6 @@ def any_differs(pairs: list[tuple[Column, Column]]) -> Column:
     return reduce(lambda a, b: a | b, [differs(x, y) for x, y in pairs])
 
 
-def null_safe_equal_all(pairs: list[tuple[Column, Column]]) -> Column:
-    return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in pairs])
-
-
 def round_half_up_int(c: str | Column) -> Column:
     """Round to the nearest integer with halves away from zero (24.5 gives 25)."""
     return F.round(col_of(c), 0).cast("int")

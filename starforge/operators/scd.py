@@ -22,10 +22,6 @@ class LoadTimeError(ValueError):
     """Raised when a load time precedes versions already in the dimension."""
 
 
-class DuplicateKeyError(ValueError):
-    """Raised when a snapshot holds more than one row for a natural key."""
-
-
 def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value
@@ -200,14 +196,29 @@ def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, lo
     cur = current_rows(existing)
     history = existing.filter(~F.coalesce(F.col(CURRENT_FLAG), F.lit(False)))
 
-    cur_tracked = cur.select(*keys, *[F.col(c).alias(_old(c)) for c in spec.tracked], F.lit(True).alias("_cur"))
+    cur_tracked = cur.select(
+        *keys, *[F.col(c).alias(_old(c)) for c in spec.tracked], F.lit(True).alias("_cur"),
+        F.col(spec.surrogate_key).alias("_cur_key"),
+    )
     paired = snapshot.select(*keys, *spec.tracked).join(cur_tracked, keys, "left")
     diff = F.coalesce(F.col("_cur") & any_differs([(F.col(c), F.col(_old(c))) for c in spec.tracked]), F.lit(False))
     status = paired.groupBy(*keys).agg(
-        F.max(F.col("_cur").isNotNull()).alias("has_current"), F.max(diff).alias("changed")
+        F.max(F.col("_cur").isNotNull()).alias("has_current"),
+        F.max(diff).alias("changed"),
+        F.count(F.lit(1)).alias("_pairs"),
+        F.count_distinct("_cur_key").alias("_n_current"),
     )
-    to_close = status.filter(F.col("has_current") & F.col("changed")).select(*keys)
-    to_open = status.filter(~F.col("has_current") | F.col("changed")).select(*keys)
+    # A key with k snapshot rows pairs k times with each of its current rows; more pairs
+    # than current rows means a repeated key, which fails the job instead of opening k
+    # versions.
+    guard = F.when(
+        F.col("_pairs") != F.greatest(F.col("_n_current"), F.lit(1)),
+        F.raise_error(F.lit("snapshot holds more than one row for a natural key")),
+    )
+    status = status.withColumn("_ok", guard.isNull()).select(*keys, "has_current", "changed", "_ok")
+    to_close = status.filter(F.col("_ok") & F.col("has_current") & F.col("changed")).select(*keys)
+    to_open = status.filter(F.col("_ok") & (~F.col("has_current") | F.col("changed"))).select(*keys)
+    status = status.drop("_ok")
 
     marked = cur.join(to_close.withColumn("_close", F.lit(True)), keys, "left")
     closing = F.coalesce(F.col("_close"), F.lit(False))
@@ -219,7 +230,7 @@ def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, lo
     )
     opened = new_versions(snapshot, to_open, spec, top, load_ts)
     cols = version_columns(spec)
-    dimension = history.select(*cols).unionByName(current_out.select(*cols)).unionByName(opened)
+    dimension = union_parts(history.select(*cols), current_out.select(*cols), opened)
     return MergeResult(dimension, status, top)
 
 
@@ -246,6 +257,14 @@ def scd2_summary(existing: DataFrame, batch: Snapshot, merge: MergeResult, spec:
     )
 
 
+def union_parts(*parts: DataFrame) -> DataFrame:
+    """Bag union of dimension parts by column name (no dedupe, no shuffle)."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def build_members(members: DataFrame, spec: DimensionSpec, load_ts, start_after: int = 0) -> DataFrame:
     """Distinct members keyed start_after+1.. in natural-key order (nulls first), stamped."""
     distinct = members.select(*spec.attributes).distinct()
@@ -278,7 +297,7 @@ def scd0_append(existing: DataFrame, members: DataFrame, spec: DimensionSpec, lo
     """
     fresh = new_members(members, existing, spec.natural_keys)
     added = build_members(fresh, spec, load_ts, max_key(existing, spec.surrogate_key))
-    return existing.select(*member_columns(spec)).unionByName(added)
+    return union_parts(existing.select(*member_columns(spec)), added)
 
 
 def continue_keys(new_ids: DataFrame, spec: DimensionSpec, start_after: int) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starforge import config as C
 from starforge.operators import audit, cleanse, keys, reports, scd
-from starforge.operators import fact as fact_ops
 from starforge.plans import athletes, warehouse
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from starforge.config import ATHLETE_KEY, BRONZE_SCHEMA, EVENT_KEY, GAME_KEY, LOAD_DATE
 from starforge.operators.audit import audit_primary_key
-from starforge.operators.cleanse import extract_entity
 from starforge.plans import athletes
 from starforge.sources.csv_lines import read_csv_lines
 from starforge.sources.tables import read_if_exists, read_table, require_rows, write_table
@@ -37,27 +36,28 @@ class AuditError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
+    """Table paths of one warehouse: ``<root>/<layer>/<table>``, or explicit layer roots."""
+
     root: str
+    silver_root: str | None = None
+    gold_root: str | None = None
 
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+    def _layer(self, layer: str, explicit: str | None) -> str:
+        return (explicit or f"{self.root.rstrip('/')}/{layer}").rstrip("/")
 
     @property
     def bronze(self) -> str:
-        return self.path("bronze", "stg_athlete_events")
+        return f"{self._layer('bronze', None)}/stg_athlete_events"
 
     @property
     def clean(self) -> str:
-        return self.path("silver", "athlete_events_clean")
+        return self.silver("athlete_events_clean")
 
     def silver(self, table: str) -> str:
-        return self.path("silver", table)
+        return f"{self._layer('silver', self.silver_root)}/{table}"
 
     def gold(self, table: str) -> str:
-        return self.path("gold", table)
-
-
-DIMENSIONS = {"dim_athlete": ATHLETE_KEY, "dim_event": EVENT_KEY, "dim_game": GAME_KEY}
+        return f"{self._layer('gold', self.gold_root)}/{table}"
 
 
 def key_audit(name: str, key: str):
@@ -191,7 +191,3 @@ def daily_incremental_loads(spark: SparkSession, entries: DataFrame, root: str,
 
 def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, Layout(root).gold(name))
-
-
-def extract_and_store(clean: DataFrame, columns: list[str], path: str) -> DataFrame:
-    return write_table(extract_entity(clean, columns), path)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.functions.scalars import csv_fields, csv_open_quote, csv_tokens, lenient_int, presence_count
 

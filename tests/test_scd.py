@@ -150,3 +150,10 @@ def test_type2_laws(spark, batches):
             assert (a[3], a[4]) != (b[3], b[4])
     replay = scd.scd2_merge(dim, snap(spark, seq[-1][1]), SPEC, seq[-1][0]).dimension
     assert rows_of(replay) == rows
+
+
+def test_merge_refuses_repeated_snapshot_key(spark):
+    dim = load_sequence(spark, FIXTURE_BATCHES[:1])
+    repeated = snap(spark, [(1, "Ada", 61, "N"), (1, "Ada", 62, "N")])
+    with pytest.raises(Exception, match="more than one row"):
+        scd.scd2_merge(dim, repeated, SPEC, T2).dimension.collect()

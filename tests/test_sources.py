@@ -117,3 +117,28 @@ def test_schema_inference(spark):
     clean = {k: v[:2] for k, v in ODD_FILES.items()}
     types = {f.name: f.dataType.simpleString() for f in infer_csv_schema(lines_frame(spark, clean), ["ID", "Year"]).fields}
     assert types == {"ID": "int", "Year": "int"}
+
+
+def test_read_csv_files_and_path_stages(spark, scratch):
+    from fixtures import DIRTY_CSV, T1
+    from starforge.plans import stages
+    from starforge.sources.csv_files import read_csv
+
+    src = f"{scratch}/in"
+    import os as _os
+    _os.makedirs(src)
+    with open(f"{src}/athlete_events_20000101.csv", "w") as f:
+        f.write("\n".join(DIRTY_CSV + ['9,"Quote ""Q"", Jr.",M,NA,180,70.5,T,qqq,2008,Summer,Omega,S,E,']) + "\n")
+    inferred = read_csv(spark, src)
+    assert dict(inferred.dtypes)["Age"] == "string" and dict(inferred.dtypes)["Year"] == "int"
+    typed = read_csv(spark, src, BRONZE_SCHEMA)
+    names = {r.ID: r.Name for r in typed.collect()}
+    assert names[9] == 'Quote "Q", Jr.'
+    fact = stages.run_load(spark, src, f"{scratch}/wh", T1)
+    assert fact.count() == 6
+    with pytest.raises(EmptyInputError):
+        empty = f"{scratch}/empty_in"
+        _os.makedirs(empty)
+        with open(f"{empty}/h.csv", "w") as f:
+            f.write(DIRTY_CSV[0] + "\n")
+        stages.ingest_bronze(spark, empty, f"{scratch}/wh2/bronze")
