@@ -194,7 +194,7 @@ def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, lo
     top = check_load_time(existing, spec, load_ts)
     ts = ts_literal(as_datetime(load_ts))
     cur = current_rows(existing)
-    history = existing.filter(~F.coalesce(F.col(CURRENT_FLAG), F.lit(False)))
+    history = existing.filter((F.col(CURRENT_FLAG) == F.lit(False)) | F.col(CURRENT_FLAG).isNull())
 
     cur_tracked = cur.select(
         *keys, *[F.col(c).alias(_old(c)) for c in spec.tracked], F.lit(True).alias("_cur"),
