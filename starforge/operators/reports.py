@@ -384,3 +384,56 @@ def repair_multiple_current(dim: DataFrame, keys: list[str] = ["ID"], key: str =
     removed = cur.join(keep, key, "left_anti").select(*dim.columns)
     repaired = dim.join(removed.select(key), key, "left_anti").select(*dim.columns)
     return repaired, removed
+
+
+def versions_by_load(dim: DataFrame, keys: list[str] = ["ID"], key: str = ATHLETE_KEY) -> DataFrame:
+    """Per load time: versions opened, versions closed and distinct members touched.
+
+    Load time is ``valid_from`` for an opened version and ``valid_to`` for a closed one;
+    both events are stacked into one column and counted in a single aggregate.
+    """
+    events = dim.select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.col(VALID_FROM).alias("load_ts"), F.lit(1).alias("_opened"), F.lit(0).alias("_closed")),
+                F.struct(F.col(VALID_TO).alias("load_ts"), F.lit(0).alias("_opened"), F.lit(1).alias("_closed")),
+            )
+        ).alias("_e"),
+    ).filter(F.col("_e.load_ts").isNotNull())
+    return events.groupBy(F.col("_e.load_ts").alias("load_ts")).agg(
+        F.sum("_e._opened").cast("long").alias("opened"),
+        F.sum("_e._closed").cast("long").alias("closed"),
+        F.count_distinct(*keys).cast("long").alias("athletes"),
+    )
+
+
+def member_key_drift(old: DataFrame, new: DataFrame, keys: list[str], key: str, usage: DataFrame) -> DataFrame:
+    """Members whose surrogate key differs between two builds of a rebuilt dimension.
+
+    change: 'moved' (key changed), 'new' (only in the new build) or 'gone' (only in the
+    old one); members keeping their key are left out.  entries: rows of ``usage`` (the
+    entries the fact is built from) holding that member, so the rows whose fact key moves.
+    Natural keys are matched null-safely.
+    """
+    o = old.select(*keys, F.col(key).alias("old_key")).alias("_o")
+    n = new.select(*keys, F.col(key).alias("new_key")).alias("_n")
+    cond = [F.col(f"_o.{k}").eqNullSafe(F.col(f"_n.{k}")) for k in keys]
+    both = o.join(n, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"_n.{k}"), F.col(f"_o.{k}")).alias(k) for k in keys],
+        F.col("_o.old_key").cast("long").alias("old_key"),
+        F.col("_n.new_key").cast("long").alias("new_key"),
+    )
+    change = (
+        F.when(F.col("old_key").isNull(), F.lit("new"))
+        .when(F.col("new_key").isNull(), F.lit("gone"))
+        .when(F.col("old_key") != F.col("new_key"), F.lit("moved"))
+    )
+    drift = both.withColumn("change", change).filter(F.col("change").isNotNull())
+    counts = usage.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("entries")).alias("_u")
+    d = drift.alias("_d")
+    ucond = [F.col(f"_d.{k}").eqNullSafe(F.col(f"_u.{k}")) for k in keys]
+    return d.join(counts, ucond, "left").select(
+        *[F.col(f"_d.{k}").alias(k) for k in keys], "old_key", "new_key", "change",
+        F.coalesce(F.col("_u.entries"), F.lit(0)).cast("long").alias("entries"),
+    )

@@ -495,3 +495,16 @@ def run_warehouse_load(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> D
 def daily_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_incremental_loads(spark, entries(spark, data_dir), work_dir(spark, "daily"),
                                              prior_dimensions(spark, data_dir))
+
+
+def athlete_versions_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of the athlete dimension opened and closed at each load time."""
+    return reports.versions_by_load(versions(spark, data_dir))
+
+
+def event_key_drift(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> DataFrame:
+    """Events whose key a type 1 rebuild from the cleansed entries would move, add or drop,
+    with the number of entries whose fact key changes as a result."""
+    c = clean(spark, data_dir)
+    rebuilt = athletes.load_event_dimension(c, load_ts)
+    return reports.member_key_drift(event_keys(spark, data_dir), rebuilt, C.EVENT_COLUMNS, C.EVENT_KEY, c)

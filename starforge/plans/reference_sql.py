@@ -446,6 +446,33 @@ CREATE_FACT_SQL = (
     f"\ndim_game AS ({LOAD_GAME_DIMENSION_SQL})" + _fact("dim_athlete", "dim_event", "dim_game")
 )
 
+ATHLETE_VERSIONS_BY_LOAD_SQL = """
+WITH e AS (
+  SELECT valid_from AS load_ts, ID, 1 AS opened, 0 AS closed FROM athlete_versions WHERE valid_from IS NOT NULL
+  UNION ALL
+  SELECT valid_to, ID, 0, 1 FROM athlete_versions WHERE valid_to IS NOT NULL)
+SELECT load_ts, CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(closed) AS BIGINT) AS closed,
+  CAST(count(DISTINCT ID) AS BIGINT) AS athletes
+FROM e GROUP BY load_ts"""
+
+EVENT_KEY_DRIFT_SQL = f"""WITH {CLEAN_CTE},
+rebuilt AS (SELECT row_number() OVER (ORDER BY {_EVENT_ORDER}) AS event_key, Event, Sport
+            FROM (SELECT DISTINCT Event, Sport FROM clean)),
+both_ AS (
+  SELECT coalesce(n.Event, o.Event) AS Event, coalesce(n.Sport, o.Sport) AS Sport,
+         o.event_key AS old_key, n.event_key AS new_key
+  FROM event_keys o FULL OUTER JOIN rebuilt n
+    ON o.Event IS NOT DISTINCT FROM n.Event AND o.Sport IS NOT DISTINCT FROM n.Sport),
+drift AS (
+  SELECT *, CASE WHEN old_key IS NULL THEN 'new' WHEN new_key IS NULL THEN 'gone'
+                 WHEN old_key <> new_key THEN 'moved' END AS change
+  FROM both_),
+usage AS (SELECT Event, Sport, count(*) AS n FROM clean GROUP BY Event, Sport)
+SELECT d.Event, d.Sport, d.old_key, CAST(d.new_key AS BIGINT) AS new_key, d.change,
+  CAST(coalesce(u.n, 0) AS BIGINT) AS entries
+FROM drift d LEFT JOIN usage u ON d.Event IS NOT DISTINCT FROM u.Event AND d.Sport IS NOT DISTINCT FROM u.Sport
+WHERE d.change IS NOT NULL"""
+
 QUERIES = {
     "dedupe_rows": DEDUPE_ROWS_SQL,
     "drop_null_keys": DROP_NULL_KEYS_SQL,
@@ -507,4 +534,6 @@ QUERIES = {
     "fact_orphan_report": FACT_ORPHAN_REPORT_SQL,
     "audit_fact_completeness": AUDIT_FACT_COMPLETENESS_SQL,
     "create_fact": CREATE_FACT_SQL,
+    "athlete_versions_by_load": ATHLETE_VERSIONS_BY_LOAD_SQL,
+    "event_key_drift": EVENT_KEY_DRIFT_SQL,
 }
