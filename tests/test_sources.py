@@ -1,9 +1,13 @@
 """Versioned table writes, prior-table reads and the CSV line reader."""
 
 import csv
+import io
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from fixtures import lines_frame
 from starforge.config import BRONZE_SCHEMA
@@ -142,3 +146,24 @@ def test_read_csv_files_and_path_stages(spark, scratch):
         with open(f"{empty}/h.csv", "w") as f:
             f.write(DIRTY_CSV[0] + "\n")
         stages.ingest_bronze(spark, empty, f"{scratch}/wh2/bronze")
+
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé;NA0')), max_size=12)
+
+
+def csv_line(fields):
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="").writerow(fields)
+    return buf.getvalue()
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(field_text, min_size=3, max_size=3), min_size=1, max_size=6))
+def test_csv_round_trip(spark, records):
+    """Lines written by Python's csv writer read back to the same values (empty as null)."""
+    lines = ["A,B,C"] + [csv_line(r) for r in records]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ABC"])
+    got = [tuple(r) for r in read_csv_lines(lines_frame(spark, {"f.csv": lines}), schema).collect()]
+    want = [tuple(None if v == "" else v for v in r) for r in records]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
