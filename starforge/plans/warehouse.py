@@ -4,7 +4,7 @@ Layout under ``root``::
 
     bronze/stg_athlete_events
     silver/athlete_events_clean, silver/athlete_clean, silver/event_clean, silver/game_clean
-    gold/dim_athlete, gold/dim_event, gold/dim_game, gold/fact_olympic_results
+    gold/dim_athlete, gold/dim_event, gold/dim_game, gold/fact_athlete_results
 
 Every table is written through :func:`starforge.sources.tables.write_table`, so readers
 never see a half-written table and a failed stage leaves the previous state in place.
@@ -149,7 +149,7 @@ def create_fact(spark: SparkSession, clean: DataFrame, dims: Mapping[str, DataFr
         if got != expected:
             raise AuditError(f"fact has {got} rows for {expected} cleansed entries; not swapped in")
 
-    return write_table(fact, layout.gold("fact_olympic_results"), check=same_count)
+    return write_table(fact, layout.gold("fact_athlete_results"), check=same_count)
 
 
 def run_warehouse_load(spark: SparkSession, lines: DataFrame, root: str, load_ts,

@@ -8,7 +8,7 @@ from starforge.sources.csv_lines import read_csv_lines
 from starforge.streaming import entries as entry_stream
 from starforge.streaming import ingest
 
-D1, D2, D3 = (dt.datetime(2024, 1, d, 6) for d in (1, 2, 3))
+DAY1, DAY2, DAY3 = (dt.datetime(2024, 1, d, 6) for d in (1, 2, 3))
 
 # Deliveries made up for the test: repeats within a day, a re-delivery two days later,
 # a null ID, and two rows that differ only in the country code's case.
@@ -19,9 +19,9 @@ ROW_C = (None, "Nobody", "M", "99", "250", "200", "X", "XXX", 2000, "Summer", "A
 ROW_D = (3, "Cy", "M", "29", "NA", "NA", "E", "EAS", 1996, "Winter", "Gamma", "Ski", "Slalom", "Bronze")
 
 DELIVERIES = [
-    (D1, [ROW_A, ROW_A, ROW_B, ROW_C]),
-    (D2, [ROW_A_UPPER, ROW_D]),
-    (D3, [ROW_A, ROW_B, ROW_D]),
+    (DAY1, [ROW_A, ROW_A, ROW_B, ROW_C]),
+    (DAY2, [ROW_A_UPPER, ROW_D]),
+    (DAY3, [ROW_A, ROW_B, ROW_D]),
 ]
 
 
@@ -63,7 +63,7 @@ def test_dedupe_and_tally_do_not_depend_on_splits(spark, scratch):
 def test_replayed_batch_writes_nothing_twice(spark, scratch):
     layout = run_stream(spark, scratch, [DELIVERIES[:2]])
     handler = entry_stream.process_entry_batch(layout)
-    batch = spark.createDataFrame([r + (D3,) for r in DELIVERIES[2][1]], ENTRY_SCHEMA)
+    batch = spark.createDataFrame([r + (DAY3,) for r in DELIVERIES[2][1]], ENTRY_SCHEMA)
     handler(batch, 7)
     handler(batch, 7)
     distinct = entry_stream.distinct_entries(spark, layout)
