@@ -23,6 +23,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def scaled_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes`` on ``total_cores``.
+
+    The initial shuffle partition count gives each post-shuffle partition about
+    ``target_partition_bytes`` of input (at least two waves of tasks); adaptive execution
+    then coalesces partitions that come out small and splits skewed ones, so the count is
+    an upper bound, not a fixed choice.  Scan splits use the same target, so map tasks and
+    reduce tasks hold similar amounts of data and fit in executor memory with spill.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
