@@ -78,26 +78,26 @@ def impute_mean(
     """Fill nulls with each column's rounded mean, or with a caller-fixed value.
 
     ``fixed`` maps a column to an integer fill; a missing entry or None means "use the
-    computed mean".  The computed means are a one-row aggregate, joined to every row by
-    broadcast: its size is one row whatever the input size.  When every column has a fixed
-    fill, no mean is computed at all.
+    computed mean".  The computed fills are one row, read into the plan as a single scalar
+    subquery: it runs once (sharing the input's shuffle with the main plan) and, unlike a
+    join, leaves the planner's size estimate of the rows unchanged.  When every column has
+    a fixed fill, no mean is computed at all.
     """
     fixed = dict(fixed or {})
     computed = [c for c in columns if fixed.get(c) is None]
-    out = df
+    fills = None
     if computed:
-        fills = column_means(df, computed).select(*[fill_name(c) for c in computed])
-        out = out.crossJoin(F.broadcast(fills))
-    out = out.withColumns(
+        packed = column_means(df, computed).select(F.struct(*[fill_name(c) for c in computed]).alias("fills"))
+        fills = packed.scalar()
+    return df.withColumns(
         {
             c: F.coalesce(
                 F.col(c),
-                F.col(fill_name(c)) if c in computed else F.lit(int(fixed[c])).cast("int"),
+                fills.getField(fill_name(c)) if c in computed else F.lit(int(fixed[c])).cast("int"),
             )
             for c in columns
         }
     )
-    return out.drop(*[fill_name(c) for c in computed])
 
 
 def prepare_entries(
