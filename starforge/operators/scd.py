@@ -21,6 +21,11 @@ from starforge.operators.keys import assign_keys, max_key
 class LoadTimeError(ValueError):
     """Raised when a load time precedes versions already in the dimension."""
 
+    def __init__(self, load_ts, newest):
+        super().__init__(f"load time {load_ts} precedes the newest valid_from {newest}")
+        self.load_ts = load_ts
+        self.newest = newest
+
 
 def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
     if isinstance(value, dt.datetime):
@@ -177,7 +182,7 @@ def check_load_time(existing: DataFrame, spec: DimensionSpec, load_ts) -> int:
     row = existing.agg(F.max(VALID_FROM).alias("newest"), F.max(spec.surrogate_key).alias("top")).first()
     newest, top = row["newest"], row["top"]
     if newest is not None and as_datetime(load_ts) < newest:
-        raise LoadTimeError(f"load time {load_ts} precedes the newest valid_from {newest}")
+        raise LoadTimeError(load_ts, newest)
     return int(top) if top is not None else 0
 
 

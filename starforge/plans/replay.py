@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.config import ATHLETE_KEY, ATHLETE_SPEC, VALID_FROM
-from starforge.operators.scd import scd2_merge
+from starforge.config import ATHLETE_KEY, ATHLETE_SPEC
+from starforge.functions.scalars import ts_literal
+from starforge.operators.scd import LoadTimeError, scd2_merge
 from starforge.plans.athletes import athlete_snapshot_batch
-from starforge.plans.warehouse import key_audit
+from starforge.plans.warehouse import key_audit, run_together
 from starforge.sources.tables import write_table
 
 
@@ -33,20 +34,24 @@ def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing:
 
     Side tables under ``root``: ``late_batches`` (rejected batches) and
     ``conflicting_ids_NNN`` (IDs left out of batch NNN for having two different rows).
+    The merge itself checks the load time against the newest version, so a late batch is
+    detected by the same single aggregate that finds the largest key.
     """
     dim = existing
-    newest = existing.agg(F.max(VALID_FROM)).first()[0]
     late = []
     for i, batch in enumerate(batch_calendar(snapshots)):
         ts = batch["snapshot_ts"]
-        if newest is not None and ts < newest:
-            late.append((ts, batch["arrived"], newest))
-            continue
         snap = athlete_snapshot_batch(snapshots, ts)
-        write_table(snap.rejected.withColumn("snapshot_ts", F.lit(ts)), f"{root}/conflicting_ids_{i:03d}")
-        merged = scd2_merge(dim, snap.rows, ATHLETE_SPEC, ts)
-        dim = write_table(merged.dimension, f"{root}/dim_athlete", check=key_audit("dim_athlete", ATHLETE_KEY))
-        newest = dim.agg(F.max(VALID_FROM)).first()[0]
+        try:
+            merged = scd2_merge(dim, snap.rows, ATHLETE_SPEC, ts)
+        except LoadTimeError as exc:
+            late.append((ts, batch["arrived"], exc.newest))
+            continue
+        conflicts = snap.rejected.withColumn("snapshot_ts", ts_literal(ts))
+        dim, _ = run_together([
+            lambda: write_table(merged.dimension, f"{root}/dim_athlete", check=key_audit("dim_athlete", ATHLETE_KEY)),
+            lambda: write_table(conflicts, f"{root}/conflicting_ids_{i:03d}"),
+        ])
     late_df = spark.createDataFrame(
         late, "snapshot_ts timestamp_ntz, arrived timestamp_ntz, newest_valid_from timestamp_ntz"
     )
