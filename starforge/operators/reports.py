@@ -195,7 +195,7 @@ def approx_distinct_athletes(entries: DataFrame, by: str = "NOC", lg_k: int = 12
     only the null-ID filter and the code normalisation, reading two columns, no dedupe.
     """
     sketches = athlete_sketches(entries, [by], lg_k)
-    return estimate_sketches(sketches, [by]).withColumnRenamed("athletes", "athletes")
+    return estimate_sketches(sketches, [by])
 
 
 def athlete_sketches(entries: DataFrame, by: list[str], lg_k: int = 12) -> DataFrame:
@@ -212,6 +212,25 @@ def estimate_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def delivery_athlete_estimates(entries: DataFrame, by: str = "NOC", lg_k: int = 12) -> DataFrame:
+    """Per (``by``, delivery): estimated distinct IDs in that delivery and in all deliveries so far.
+
+    One HLL sketch is built per group and delivery; the running total is a union of those
+    sketches over a window ordered by delivery time, whose partitions hold one row per
+    delivery of a group.  A new delivery only needs its own sketch merged into the last
+    union, so the count can be kept current without rescanning older deliveries.
+    """
+    sketches = entries.filter(F.col("ID").isNotNull()).groupBy(by, LOAD_DATE).agg(
+        F.hll_sketch_agg(F.col("ID"), lg_k).alias("_sketch")
+    )
+    so_far = Window.partitionBy(by).orderBy(LOAD_DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sketches.select(
+        by, LOAD_DATE,
+        F.hll_sketch_estimate("_sketch").cast("long").alias("athletes_delivered"),
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch").over(so_far)).cast("long").alias("athletes_to_date"),
+    )
+
+
 def approx_body_quantiles(prepared: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of Height and Weight per (Sport, Sex), with exact counts."""
     qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))

@@ -105,6 +105,18 @@ def approx_distinct_athletes_by_noc(spark: SparkSession, data_dir: str) -> DataF
     return reports.approx_distinct_athletes(e, "NOC").select("NOC", "athletes")
 
 
+def approx_athletes_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct athletes per upper-cased country code in each delivery and to date.
+
+    As for the per-code estimate, repeats cannot change a distinct count, so only the
+    null-ID filter and the code normalisation are applied.
+    """
+    e = cleanse.upper_codes(
+        cleanse.drop_null_keys(entries(spark, data_dir).select("ID", "NOC", C.LOAD_DATE), ["ID"]), ["NOC"]
+    )
+    return reports.delivery_athlete_estimates(e, "NOC")
+
+
 def approx_body_quantiles_by_sport(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_body_quantiles(athletes.prepared_entries(entries(spark, data_dir)))
 

@@ -59,3 +59,26 @@ def test_noc_rank_ties(spark):
     df = spark.createDataFrame(rows, "Year int, Season string, NOC string, Medal string")
     ranks = {r.NOC: r.rank for r in reports.noc_medal_table(df).collect()}
     assert ranks == {"AAA": 1, "BBB": 2, "CCC": 2, "DDD": 4, None: 4}
+
+
+def test_delivery_estimates_within_tolerance(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    got = {(r.NOC, r.load_date): (r.athletes_delivered, r.athletes_to_date)
+           for r in queries.approx_athletes_by_delivery(spark, path).collect()}
+    con = compare.duck(path)
+    rows = con.execute(
+        "SELECT upper(NOC), load_date, ID FROM athlete_entries WHERE ID IS NOT NULL ORDER BY 1, 2").fetchall()
+    per, seen = {}, {}
+    for noc, day, i in rows:
+        per.setdefault((noc, day), set()).add(i)
+    exact = {}
+    for noc, day in sorted(per, key=lambda k: (k[0] is None, k[0] or "", k[1])):
+        seen.setdefault(noc, set()).update(per[(noc, day)])
+        exact[(noc, day)] = (len(per[(noc, day)]), len(seen[noc]))
+    assert set(got) == set(exact)
+
+    def close(est, n):
+        return abs(est - n) <= 5 if n < 100 else abs(est - n) <= 0.05 * n
+
+    for k, (d, t) in exact.items():
+        assert close(got[k][0], d) and close(got[k][1], t), (k, got[k], (d, t))
