@@ -7,7 +7,8 @@ global position.  The range-partitioned frame is checkpointed to the shared chec
 folder first: range bounds come from sampling, so the counts and the positions must be
 taken from one fixed materialisation, which the checkpoint also protects against
 executor loss.  The per-partition count table has one row per partition, so it is
-broadcast with a known bound.
+broadcast with a known bound.  Inputs the optimizer sizes at a few tens of megabytes at
+most skip all of this and use one sorted window, which is cheaper at that size.
 """
 
 from __future__ import annotations
