@@ -1,21 +1,21 @@
 """Continuous deduplication and medal tally over daily deliveries of raw entries.
 
 Deliveries land as Parquet files in a folder and are read with Structured Streaming in
-arrival order.  Each micro-batch is handled by ``foreachBatch``:
-
-1. rows of the batch are reduced to one per distinct 14-column combination, keeping the
-   earliest delivery time (a partial aggregate);
-2. combinations already stored by earlier batches are removed with a null-safe anti join
-   against the stored table, read with a partition filter on earlier batch ids;
-3. the new combinations are written to their own ``batch_id=N`` folder, and the running
-   tally after batch N is written to ``batch_id=N`` of the tally table, computed from the
-   tally of the previous batch plus this batch's increment.
-
-Every write replaces only the folder of its own batch id and depends only on earlier
-batches, so a micro-batch replayed after a failure or restart rewrites identical output:
-each distinct row is stored exactly once and no increment is counted twice.  The stored
-table is the state; no unbounded in-memory state store is needed, and a repeat arriving
-any number of days later is still recognised.
+arrival order.  The stream is a streaming aggregation per distinct 14-column row, kept in
+the state store, that tracks the row's earliest delivery and the first and last
+micro-batch that saw it (``current_timestamp()`` is constant within a micro-batch, and a
+replayed batch reuses its recorded time).  In update mode each micro-batch emits only the
+rows it touched; a row is new exactly when its first and last batch times are equal.  So
+each batch costs work in proportion to its own size, never a scan of the history, and a
+repeat arriving any number of days later is still recognised.
+
+The ``foreachBatch`` handler writes the new rows to their own ``batch_id=N`` folder, and
+the running tally after batch N to ``batch_id=N`` of the tally table, computed from the
+tally of the previous batch plus this batch's increment.  Every write replaces only the
+folder of its own batch id and depends only on this batch's emitted rows and earlier
+tallies, so a micro-batch replayed after a failure or restart rewrites identical output.
+Large state is best kept in the RocksDB state store provider (see
+:data:`starforge.session.RECOMMENDED_CONF`).
 """
 
 from __future__ import annotations
@@ -50,31 +50,29 @@ class EntryStreamLayout:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    return df.filter(F.col(BATCH) < batch_id)
-
-
 def _latest_tally_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    stored = _stored_before(spark, path, batch_id)
-    if stored is None:
+    if not path_exists(spark, path):
         return None
+    stored = spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
     top = stored.agg(F.max(BATCH)).first()[0]
     if top is None:
         return None
     return stored.filter(F.col(BATCH) == top).drop(BATCH)
 
 
-def new_distinct_rows(batch: DataFrame, seen: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Distinct combinations of this batch (earliest delivery kept) not in ``seen``."""
-    fresh = batch.groupBy(*columns).agg(F.min(LOAD_DATE).alias("first_load"))
-    if seen is None:
-        return fresh
-    a, b = fresh.alias("_new"), seen.select(*columns).alias("_seen")
-    cond = [F.col(f"_new.{c}").eqNullSafe(F.col(f"_seen.{c}")) for c in columns]
-    return a.join(b, cond, "left_anti").select(*[F.col(f"_new.{c}").alias(c) for c in columns], F.col("_new.first_load"))
+def seen_rows(stream: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Streaming aggregate per distinct row: earliest delivery, first and last batch time."""
+    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
+    return stamped.groupBy(*columns).agg(
+        F.min(LOAD_DATE).alias("first_load"),
+        F.min("_batch_ts").alias("_first_batch"),
+        F.max("_batch_ts").alias("_last_batch"),
+    )
+
+
+def new_in_batch(touched: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Rows of an update-mode micro-batch that no earlier micro-batch had seen."""
+    return touched.filter(F.col("_first_batch") == F.col("_last_batch")).select(*columns, "first_load")
 
 
 def tally_increment(new_rows: DataFrame) -> DataFrame:
@@ -96,14 +94,12 @@ def add_tallies(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
 
 
 def process_entry_batch(layout: EntryStreamLayout, columns: list[str] = ENTRY_COLUMNS):
-    """The ``foreachBatch`` handler: store new distinct rows and the running tally."""
+    """The ``foreachBatch`` handler over the touched rows: store new rows and the tally."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _stored_before(spark, layout.distinct_entries, batch_id)
-        new_rows = new_distinct_rows(batch.select(*columns, LOAD_DATE), seen, columns)
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
         target = f"{layout.distinct_entries}/{BATCH}={batch_id}"
-        new_rows.write.mode("overwrite").parquet(target)
+        new_in_batch(touched, columns).write.mode("overwrite").parquet(target)
         stored_new = spark.read.parquet(target)
         previous = _latest_tally_before(spark, layout.tally, batch_id)
         tally = add_tallies(previous, tally_increment(stored_new))
@@ -125,9 +121,11 @@ def start_entry_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing)
-    writer = stream.writeStream.foreachBatch(process_entry_batch(layout)).option(
-        "checkpointLocation", layout.checkpoint
+    touched = seen_rows(reader.parquet(landing))
+    writer = (
+        touched.writeStream.outputMode("update")
+        .foreachBatch(process_entry_batch(layout))
+        .option("checkpointLocation", layout.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -63,11 +63,20 @@ def test_dedupe_and_tally_do_not_depend_on_splits(spark, scratch):
 def test_replayed_batch_writes_nothing_twice(spark, scratch):
     layout = run_stream(spark, scratch, [DELIVERIES[:2]])
     handler = entry_stream.process_entry_batch(layout)
-    batch = spark.createDataFrame([r + (DAY3,) for r in DELIVERIES[2][1]], ENTRY_SCHEMA)
-    handler(batch, 7)
-    handler(batch, 7)
+    earlier, now = dt.datetime(2024, 1, 2, 7), dt.datetime(2024, 1, 3, 7)
+    row_e = (5, "Ed", "M", "30", "180", "90", "W", "WES", 2004, "Winter", "Omega", "Ski", "Slalom", "Gold")
+    # touched rows of one micro-batch: three seen before, one new
+    touched = spark.createDataFrame(
+        [r + (DAY1, earlier, now) for r in (ROW_A, ROW_B, ROW_D)] + [row_e + (DAY3, now, now)],
+        ENTRY_SCHEMA.replace("load_date timestamp_ntz", "first_load timestamp_ntz")
+        + ", _first_batch timestamp, _last_batch timestamp",
+    )
+    handler(touched, 7)
+    handler(touched, 7)
     distinct = entry_stream.distinct_entries(spark, layout)
-    assert distinct.count() == len(expected_distinct())
+    assert distinct.count() == len(expected_distinct()) + 1
+    tally = {(r.NOC, r.Year): (r.entries, r.medals) for r in entry_stream.current_tally(spark, layout).collect()}
+    assert tally[("WES", 2004)] == (1, 1)
 
 
 def test_file_ingest_equals_batch_reader(spark, scratch):
