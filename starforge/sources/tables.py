@@ -129,9 +129,13 @@ def write_table(
     target = _version_path(path, (all_v[-1] + 1) if all_v else 1)
     created = False
     try:
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # one shuffle by the partition columns, sized by adaptive execution (skewed
+            # values split, small ones merged), so each folder gets a few well-sized files
+            # instead of one file per task
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("errorifexists")
         created = True
         writer.parquet(target)
         staged = _read_written(spark, target, df, partition_by)
