@@ -101,3 +101,20 @@ def test_fact_row_count_equals_entries_with_misses(spark):
                                 athletes.load_game_dimension(clean, None, T1), T1)
     assert fact.count() == 5
     assert fact.filter("athlete_key IS NULL").count() == 5
+
+
+def test_export_by_year_partitions_hold_exactly_their_year(spark, scratch):
+    from starforge.sources.tables import latest_version_path, write_table
+
+    lines = lines_frame(spark, {"d1.csv": DIRTY_CSV})
+    clean = athletes.clean_entries(read_csv_lines(lines, BRONZE_SCHEMA))
+    fact = athletes.create_fact(clean, athletes.load_athlete_dimension(clean, None, T1),
+                                athletes.load_event_dimension(clean, T1),
+                                athletes.load_game_dimension(clean, None, T1), T1, extra=["Year"])
+    path = f"{scratch}/export"
+    write_table(fact, path, partition_by=["Year"])
+    live = latest_version_path(spark, path)
+    for year, want in ((2000, 4), (2004, 1)):
+        one = spark.read.parquet(f"{live}/Year={year}")
+        assert one.count() == want
+        assert "Year" not in one.columns
