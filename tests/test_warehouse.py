@@ -118,3 +118,16 @@ def test_export_by_year_partitions_hold_exactly_their_year(spark, scratch):
         one = spark.read.parquet(f"{live}/Year={year}")
         assert one.count() == want
         assert "Year" not in one.columns
+
+
+def test_fixed_fills_replace_only_missing_values(spark):
+    raw = read_csv_lines(lines_frame(spark, {"d1.csv": DIRTY_CSV}), BRONZE_SCHEMA)
+    fixed = {(r.ID, r.Year): (r.Age, r.Height, r.Weight)
+             for r in athletes.clean_entries(raw, {"Age": 30, "Height": 200, "Weight": None}).collect()}
+    assert fixed[(2, 2000)][0] == 30          # Age was 'NA'
+    assert fixed[(3, 2000)][1:] == (200, 67)  # Height fixed, Weight still the computed mean
+    assert fixed[(1, 2000)] == (20, 170, 60)  # present values untouched
+    computed = {(r.ID, r.Year): (r.Age, r.Height, r.Weight) for r in athletes.clean_entries(raw).collect()}
+    same = {(r.ID, r.Year): (r.Age, r.Height, r.Weight)
+            for r in athletes.clean_entries(raw, {"Age": None, "Height": None, "Weight": None}).collect()}
+    assert same == computed
