@@ -446,6 +446,17 @@ def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot batch in arrival order: applied or rejected as late, with the counts of
+    what its type 2 merge did (a run log of the snapshot replay)."""
+    from starforge.plans.replay import replay_log, replay_snapshot_batches
+
+    root = work_dir(spark, "scd2-replay-log")
+    replay_snapshot_batches(spark, source(spark, data_dir, "athlete_snapshots"), versions(spark, data_dir), root,
+                            log=True)
+    return replay_log(spark, root)
+
+
 def version_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.version_change_log(versions(spark, data_dir))
 

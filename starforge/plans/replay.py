@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from starforge.config import ATHLETE_KEY, ATHLETE_SPEC
 from starforge.functions.scalars import ts_literal
-from starforge.operators.scd import LoadTimeError, scd2_merge
+from starforge.operators.scd import LoadTimeError, scd2_merge, scd2_summary
 from starforge.plans.athletes import athlete_snapshot_batch
 from starforge.plans.warehouse import key_audit, run_together
-from starforge.sources.tables import write_table
+from starforge.sources.tables import read_table, write_table
 
 
 def batch_calendar(snapshots: DataFrame) -> list:
@@ -29,16 +29,26 @@ def batch_calendar(snapshots: DataFrame) -> list:
     )
 
 
-def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, root: str) -> DataFrame:
+LOG_SCHEMA = (
+    "batch_no int, snapshot_ts timestamp_ntz, arrived timestamp_ntz, status string, snapshot_ids bigint, "
+    "rejected_ids bigint, unchanged_ids bigint, changed_ids bigint, new_ids bigint, absent_ids bigint, "
+    "closed_rows bigint, opened_rows bigint"
+)
+
+
+def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, root: str,
+                            log: bool = False) -> DataFrame:
     """Merge every batch in arrival order into ``existing``; return the final dimension.
 
     Side tables under ``root``: ``late_batches`` (rejected batches) and
-    ``conflicting_ids_NNN`` (IDs left out of batch NNN for having two different rows).
+    ``conflicting_ids_NNN`` (IDs left out of batch NNN for having two different rows), and
+    with ``log`` a ``batch_log`` table holding one row per batch (see :func:`replay_log`).
     The merge itself checks the load time against the newest version, so a late batch is
     detected by the same single aggregate that finds the largest key.
     """
     dim = existing
     late = []
+    logs = []
     for i, batch in enumerate(batch_calendar(snapshots)):
         ts = batch["snapshot_ts"]
         snap = athlete_snapshot_batch(snapshots, ts)
@@ -46,14 +56,41 @@ def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing:
             merged = scd2_merge(dim, snap.rows, ATHLETE_SPEC, ts)
         except LoadTimeError as exc:
             late.append((ts, batch["arrived"], exc.newest))
+            if log:
+                logs.append(_late_row(spark, i, ts, batch["arrived"]))
             continue
         conflicts = snap.rejected.withColumn("snapshot_ts", ts_literal(ts))
-        dim, _ = run_together([
+        jobs = [
             lambda: write_table(merged.dimension, f"{root}/dim_athlete", check=key_audit("dim_athlete", ATHLETE_KEY)),
             lambda: write_table(conflicts, f"{root}/conflicting_ids_{i:03d}"),
-        ])
+        ]
+        if log:
+            summary = scd2_summary(dim, snap, merged, ATHLETE_SPEC).select(
+                F.lit(i).cast("int").alias("batch_no"), ts_literal(ts).alias("snapshot_ts"),
+                ts_literal(batch["arrived"]).alias("arrived"), F.lit("applied").alias("status"), "*",
+            )
+            jobs.append(lambda: write_table(summary, f"{root}/batch_log_{i:03d}"))
+        dim = run_together(jobs)[0]
+        if log:
+            logs.append(read_table(spark, f"{root}/batch_log_{i:03d}"))
     late_df = spark.createDataFrame(
         late, "snapshot_ts timestamp_ntz, arrived timestamp_ntz, newest_valid_from timestamp_ntz"
     )
     write_table(late_df, f"{root}/late_batches")
+    if log:
+        combined = logs[0] if logs else spark.createDataFrame([], LOG_SCHEMA)
+        for part in logs[1:]:
+            combined = combined.unionByName(part)
+        write_table(combined, f"{root}/batch_log")
     return dim
+
+
+def _late_row(spark: SparkSession, i: int, ts, arrived) -> DataFrame:
+    return spark.createDataFrame([(i, ts, arrived, "late") + (None,) * 8], LOG_SCHEMA)
+
+
+def replay_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch in arrival order: applied or late, and for an applied batch the
+    snapshot, rejected, unchanged, changed, new and absent IDs and the closed and opened
+    versions of its merge."""
+    return read_table(spark, f"{root}/batch_log", LOG_SCHEMA)

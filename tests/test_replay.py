@@ -60,3 +60,63 @@ def test_replay_matches_brute_force(spark, data_root, dataset):
         path = os.path.join(os.path.dirname(data_root.rstrip("/")), dataset)
     got = sorted((tuple(r) for r in queries.scd2_replay_batches(spark, path).select(*VERSION).collect()), key=repr)
     assert got == brute_force_replay(path)
+
+
+def brute_force_log(path: str) -> list[tuple]:
+    """Per batch: (batch_no, snapshot_ts, status, the eight merge counts or Nones)."""
+    con = duckdb.connect()
+    versions = [dict(zip(VERSION, r)) for r in con.execute(
+        f"SELECT {', '.join(VERSION)} FROM read_parquet('{path}/athlete_versions.parquet')").fetchall()]
+    snaps = con.execute(
+        f"SELECT snapshot_ts, received_at, {', '.join(PROFILE)} FROM read_parquet('{path}/athlete_snapshots.parquet')"
+    ).fetchall()
+    arrival = {}
+    for r in snaps:
+        arrival[r[0]] = min(arrival.get(r[0], r[1]), r[1])
+    out = []
+    for n, ts in enumerate(sorted(arrival, key=lambda t: (arrival[t], t))):
+        newest = max(v["valid_from"] for v in versions)
+        if ts < newest:
+            out.append((n, ts, "late") + (None,) * 8)
+            continue
+        rows_by_id = {}
+        for r in snaps:
+            if r[0] == ts:
+                rows_by_id.setdefault(r[2], set()).add(tuple(r[2:]))
+        batch = {i: next(iter(rows)) for i, rows in rows_by_id.items() if len(rows) == 1}
+        current = {}
+        for v in versions:
+            if v["current_flag"]:
+                current.setdefault(v["ID"], []).append(v)
+        unchanged = changed = new = closed = 0
+        to_open = []
+        for i, row in sorted(batch.items()):
+            snap = dict(zip(PROFILE, row))
+            curs = current.get(i, [])
+            if not curs:
+                new += 1
+                to_open.append(snap)
+            elif any(any(c[t] != snap[t] for t in TRACKED) for c in curs):
+                changed += 1
+                closed += len(curs)
+                for c in curs:
+                    c["valid_to"], c["current_flag"] = ts, False
+                to_open.append(snap)
+            else:
+                unchanged += 1
+        absent = sum(1 for i in current if i not in rows_by_id)
+        top = max(v["athlete_key"] for v in versions)
+        for k, snap in enumerate(to_open, start=1):
+            versions.append({**snap, "athlete_key": top + k, "valid_from": ts, "valid_to": None,
+                             "current_flag": True, "date_insert": ts})
+        out.append((n, ts, "applied", len(rows_by_id), len(rows_by_id) - len(batch), unchanged, changed, new,
+                    absent, closed, len(to_open)))
+    return out
+
+
+def test_replay_log_matches_brute_force(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    cols = ["batch_no", "snapshot_ts", "status", "snapshot_ids", "rejected_ids", "unchanged_ids", "changed_ids",
+            "new_ids", "absent_ids", "closed_rows", "opened_rows"]
+    got = sorted(tuple(r) for r in queries.snapshot_replay_log(spark, path).select(*cols).collect())
+    assert got == brute_force_log(path)
