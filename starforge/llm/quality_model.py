@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 BITS = 18
+RECURS = 6
 MAX_KEPT = 1_000_000
 
 
@@ -32,11 +33,16 @@ class Hashes(dict):
 
 
 def features(text: str | None, hashes: Hashes) -> np.ndarray:
-    """Weight numbers of every token and every pair of neighbours in the whole text."""
+    """Weight numbers of every token and every pair of neighbours in the whole text.
+
+    A pair that recurs within ``RECURS`` places also counts as a recurrence, whatever its
+    words are, so that repetitive text is known by words never seen before.
+    """
     tokens = TOKEN.findall(text or "")
     one = np.fromiter(map(hashes.__getitem__, tokens), np.uint32, len(tokens))
     two = one[:-1] * np.uint32(0x9E3779B1) ^ one[1:]
-    return np.concatenate([one, two]) * np.uint32(0x85EBCA6B) >> np.uint32(32 - BITS)
+    again = sum(np.count_nonzero(two[k:] == two[:-k]) for k in range(1, RECURS + 1))
+    return np.concatenate([one, two, np.ones(again, np.uint32)]) * np.uint32(0x85EBCA6B) >> np.uint32(32 - BITS)
 
 
 def train_ftrl(
