@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starforge.config import CURRENT_FLAG, DATE_INSERT, VALID_FROM
 from starforge.functions.scalars import presence_count, ts_literal
 from starforge.operators.scd import as_datetime
+from starforge.session import checkpoint_root
 
 
 def current_key_per_member(dim: DataFrame, keys: list[str], key: str) -> DataFrame:
@@ -39,7 +40,13 @@ def lookup_key(df: DataFrame, members: DataFrame, on: list[str], key: str) -> Da
 
 
 def lookup_athlete_key(entries: DataFrame, dim_athlete: DataFrame, keys: list[str], key: str) -> DataFrame:
-    return lookup_key(entries, current_key_per_member(dim_athlete, keys, key), keys, key)
+    """The current athlete key of each entry.
+
+    The key map is stored before the join: Spark splits the entries of a very common athlete
+    only where both sides come straight from a shuffle, not from an aggregate behind it.
+    """
+    checkpoint_root(entries.sparkSession)
+    return lookup_key(entries, current_key_per_member(dim_athlete, keys, key).checkpoint(), keys, key)
 
 
 def lookup_member_key(entries: DataFrame, dim: DataFrame, keys: list[str], key: str) -> DataFrame:

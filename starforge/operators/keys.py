@@ -7,8 +7,8 @@ global position.  The range-partitioned frame is checkpointed to the shared chec
 folder first: range bounds come from sampling, so the counts and the positions must be
 taken from one fixed materialisation, which the checkpoint also protects against
 executor loss.  The per-partition count table has one row per partition, so it is
-broadcast with a known bound.  Inputs the optimizer sizes at a few tens of megabytes at
-most skip all of this and use one sorted window, which is cheaper at that size.
+broadcast with a known bound.  Only a caller that knows its members to be few, such as the
+events of a sport or the editions of the games, may ask for one sorted window instead.
 """
 
 from __future__ import annotations
@@ -27,36 +27,23 @@ def _order_cols(order_by: list[str | Column], nulls_first: bool) -> list[Column]
     return out
 
 
-# Inputs whose planned size is at most this many bytes are numbered with one sorted
-# window instead of the distributed scheme.  The planner's size is an upper bound without
-# cost-based statistics (filters and aggregates do not shrink it), so the single sort
-# task is bounded by it.
-SINGLE_SORT_BYTES = 32 * 1024 * 1024
-
-
-def planned_size(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
 def assign_keys(
     df: DataFrame,
     order_by: list[str | Column],
     name: str,
     start_after: int = 0,
     nulls_first: bool = True,
-    single_sort_bytes: int = SINGLE_SORT_BYTES,
+    few: bool = False,
 ) -> DataFrame:
     """Add ``name`` = start_after + 1..N in ascending ``order_by`` order, without gaps.
 
     Keys are unique and do not depend on partitioning; rows tied on ``order_by`` get
     consecutive keys in an unspecified order, so give a total order for repeatable keys.
-    Inputs with a planned size within ``single_sort_bytes`` use one sorted window; all
-    others use range partitioning with per-partition offsets.
+    ``few`` declares that the rows stay few however much data is loaded, and has one task
+    sort them.
     """
     order = _order_cols(order_by, nulls_first)
-    if planned_size(df) <= single_sort_bytes:
+    if few:
         w = Window.orderBy(*order)
         return df.withColumn(name, (F.lit(int(start_after)) + F.row_number().over(w)).cast("long"))
     return _assign_keys_distributed(df, order, name, start_after)

@@ -271,9 +271,12 @@ def union_parts(*parts: DataFrame) -> DataFrame:
 
 
 def build_members(members: DataFrame, spec: DimensionSpec, load_ts, start_after: int = 0) -> DataFrame:
-    """Distinct members keyed start_after+1.. in natural-key order (nulls first), stamped."""
+    """Distinct members keyed start_after+1.. in natural-key order (nulls first), stamped.
+
+    For dimensions whose members stay few, as events and editions do.
+    """
     distinct = members.select(*spec.attributes).distinct()
-    keyed = assign_keys(distinct, spec.natural_keys, spec.surrogate_key, start_after)
+    keyed = assign_keys(distinct, spec.natural_keys, spec.surrogate_key, start_after, few=True)
     return stamp_audit(keyed, load_ts).select(*member_columns(spec))
 
 

@@ -17,7 +17,7 @@ from starforge.plans import athletes, warehouse
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines
 from starforge.sources.tables import require_rows as _require_rows
-from starforge.sources.tables import write_table
+from starforge.sources.tables import export_table, write_table
 
 SNAPSHOT_TS = "2024-01-01 00:00:00"
 LOAD_TS = "2024-04-01 00:00:00"
@@ -369,7 +369,7 @@ def export_fact_by_year(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) ->
     """The fact with each entry's Year, written as one partition folder per Year."""
     f = athletes.create_fact(clean(spark, data_dir), versions(spark, data_dir), event_keys(spark, data_dir),
                              game_keys(spark, data_dir), load_ts, extra=["Year"])
-    out = write_table(f, f"{work_dir(spark, 'export')}/fact_by_year", partition_by=["Year"])
+    out = export_table(f, f"{work_dir(spark, 'export')}/fact_by_year", partition_by=["Year"])
     return out.select(*C.FACT_COLUMNS, F.col("Year").cast("int").alias("Year"))
 
 

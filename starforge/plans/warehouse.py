@@ -25,9 +25,15 @@ from pyspark.sql import functions as F
 
 from starforge.config import ATHLETE_KEY, BRONZE_SCHEMA, EVENT_KEY, GAME_KEY, LOAD_DATE
 from starforge.operators.audit import audit_primary_key
+from starforge.operators.fact import presence_flag
 from starforge.plans import athletes
 from starforge.sources.csv_lines import read_csv_lines
-from starforge.sources.tables import read_if_exists, read_table, require_rows, write_table
+from starforge.sources.tables import (
+    Staged, discard, publish, read_if_exists, read_table, require_rows, stage_table, write_table,
+)
+
+
+DIMENSIONS = ["dim_athlete", "dim_event", "dim_game"]
 
 
 class AuditError(RuntimeError):
@@ -115,41 +121,75 @@ def _prior(spark: SparkSession, layout: Layout, name: str, prior: Mapping[str, D
     return (prior or {}).get(name)
 
 
+def stage_dimensions(spark: SparkSession, clean: DataFrame, layout: Layout, load_ts,
+                     prior: Mapping[str, DataFrame] | None = None) -> dict[str, Staged]:
+    """Write and audit the three dimensions of one load without publishing any.
+
+    If one of them fails, the others are discarded as well.
+    """
+    def athlete() -> Staged:
+        dim = athletes.load_athlete_dimension(clean, _prior(spark, layout, "dim_athlete", prior), load_ts)
+        return stage_table(dim, layout.gold("dim_athlete"), check=key_audit("dim_athlete", ATHLETE_KEY))
+
+    def event() -> Staged:
+        dim = athletes.load_event_dimension(clean, load_ts)
+        return stage_table(dim, layout.gold("dim_event"), check=key_audit("dim_event", EVENT_KEY))
+
+    def game() -> Staged:
+        dim = athletes.load_game_dimension(clean, _prior(spark, layout, "dim_game", prior), load_ts)
+        return stage_table(dim, layout.gold("dim_game"), check=key_audit("dim_game", GAME_KEY))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(job) for job in (athlete, event, game)]
+    failed = [f.exception() for f in futures if f.exception()]
+    if failed:
+        discard(spark, [f.result() for f in futures if not f.exception()])
+        raise failed[0]
+    return dict(zip(DIMENSIONS, (f.result() for f in futures)))
+
+
 def create_dimensions(spark: SparkSession, clean: DataFrame, layout: Layout, load_ts,
                       prior: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Athlete (type 2), event (type 1) and game (type 0) loads with one load time.
 
     Prior state is the stored Gold table; ``prior`` seeds a warehouse whose Gold layer is
-    still empty.  Each staged dimension passes a key audit before it is swapped in.
+    still empty.  The three are published together once all have passed their audits.
     """
-    def athlete() -> DataFrame:
-        dim = athletes.load_athlete_dimension(clean, _prior(spark, layout, "dim_athlete", prior), load_ts)
-        return write_table(dim, layout.gold("dim_athlete"), check=key_audit("dim_athlete", ATHLETE_KEY))
+    staged = stage_dimensions(spark, clean, layout, load_ts, prior)
+    return dict(zip(staged, publish(spark, list(staged.values()))))
 
-    def event() -> DataFrame:
-        dim = athletes.load_event_dimension(clean, load_ts)
-        return write_table(dim, layout.gold("dim_event"), check=key_audit("dim_event", EVENT_KEY))
 
-    def game() -> DataFrame:
-        dim = athletes.load_game_dimension(clean, _prior(spark, layout, "dim_game", prior), load_ts)
-        return write_table(dim, layout.gold("dim_game"), check=key_audit("dim_game", GAME_KEY))
+def stage_fact(clean: DataFrame, dims: Mapping[str, DataFrame], layout: Layout, load_ts) -> Staged:
+    """Write the whole fact table; refuses one whose rows or medals differ from the entries'."""
+    fact = athletes.create_fact(clean, dims["dim_athlete"], dims["dim_event"], dims["dim_game"], load_ts)
+    totals = [F.count(F.lit(1)), F.coalesce(F.sum("medal_count"), F.lit(0))]
+    expected = presence_flag(clean).agg(*totals).first()
 
-    written = run_together([athlete, event, game])
-    return dict(zip(["dim_athlete", "dim_event", "dim_game"], written))
+    def complete(staged: DataFrame) -> None:
+        got = staged.agg(*totals).first()
+        if tuple(got) != tuple(expected):
+            raise AuditError(f"fact has {got[0]} rows and {got[1]} medals for {expected[0]} entries with "
+                             f"{expected[1]}; not swapped in")
+
+    return stage_table(fact, layout.gold("fact_athlete_results"), check=complete)
 
 
 def create_fact(spark: SparkSession, clean: DataFrame, dims: Mapping[str, DataFrame], layout: Layout,
                 load_ts) -> DataFrame:
-    """Rebuild the whole fact table; refuses a result whose row count differs from the entries."""
-    fact = athletes.create_fact(clean, dims["dim_athlete"], dims["dim_event"], dims["dim_game"], load_ts)
-    expected = clean.count()
+    """Rebuild the whole fact table from the published dimensions."""
+    return publish(spark, [stage_fact(clean, dims, layout, load_ts)])[0]
 
-    def same_count(staged: DataFrame) -> None:
-        got = staged.count()
-        if got != expected:
-            raise AuditError(f"fact has {got} rows for {expected} cleansed entries; not swapped in")
 
-    return write_table(fact, layout.gold("fact_athlete_results"), check=same_count)
+def create_gold(spark: SparkSession, clean: DataFrame, layout: Layout, load_ts,
+                prior: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """All four Gold tables of one load, published together or not at all; returns the fact."""
+    dims = stage_dimensions(spark, clean, layout, load_ts, prior)
+    try:
+        fact = stage_fact(clean, {name: s.data for name, s in dims.items()}, layout, load_ts)
+    except BaseException:
+        discard(spark, dims.values())
+        raise
+    return publish(spark, [*dims.values(), fact])[-1]
 
 
 def run_warehouse_load(spark: SparkSession, lines: DataFrame, root: str, load_ts,
@@ -161,8 +201,7 @@ def run_warehouse_load(spark: SparkSession, lines: DataFrame, root: str, load_ts
     layout = Layout(root)
     bronze = ingest_bronze(spark, lines, layout.bronze)
     clean = transform_silver(spark, bronze, layout)
-    dims = create_dimensions(spark, clean, layout, load_ts, prior)
-    return create_fact(spark, clean, dims, layout, load_ts)
+    return create_gold(spark, clean, layout, load_ts, prior)
 
 
 def delivery_dates(entries: DataFrame) -> list[dt.datetime]:
@@ -182,8 +221,7 @@ def daily_incremental_loads(spark: SparkSession, entries: DataFrame, root: str,
     for day in delivery_dates(entries):
         so_far = entries.filter(F.col(LOAD_DATE) <= F.lit(day.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
         clean = transform_silver(spark, so_far, layout)
-        dims = create_dimensions(spark, clean, layout, day, prior)
-        fact = create_fact(spark, clean, dims, layout, day)
+        fact = create_gold(spark, clean, layout, day, prior)
     if fact is None:
         raise ValueError("no deliveries to load")
     return fact

@@ -1,16 +1,18 @@
 """Parquet tables that are replaced whole, safely, and read back.
 
-A table path holds numbered version folders (``_v000001``, ``_v000002``, ...).  A write
-goes to a fresh version folder; only after the data is written and, optionally, audited
-does it drop a ``_PUBLISHED`` marker into that folder.  Readers take the highest published
-version.  So readers see either the old or the new table, never a half-written one; a
-failed or interrupted write leaves the previous version as it was; and a job may read a
-table and write its successor to the same path in one plan, because the old files are
-never overwritten.  Creating the marker is the atomic step: a single small file create.
+A table path holds one folder for each published version (``_v000001_...``).  A write goes to
+a staging folder of its own beside the table; once the data is written and, optionally,
+audited, one rename moves it into the table as its next version.  Readers take the newest.
+So readers see either the old or the new table, never a half-written one; a failed or killed
+write leaves the table as it was; two writers never touch each other's files; and a job may
+read a table and write its successor to the same path in one plan.
+
+Several tables can be staged first and then published together with :func:`publish`.
 
 Folders start with an underscore, which Spark's file listing skips, so a plain
-``spark.read.parquet(path)`` never mixes versions; use :func:`read_table`.  Plain Parquet
-folders written by other tools are read as they are.
+``spark.read.parquet(path)`` never mixes versions; use :func:`read_table`, or hand other
+tools the folder that :func:`latest_version_path` names.  :func:`export_table` writes a plain
+folder for them.  Plain Parquet folders written by other tools are read as they are.
 
 Old versions are kept; pruning them is left to the storage's retention policy.
 """
@@ -18,13 +20,15 @@ Old versions are kept; pruning them is left to the storage's retention policy.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PUBLISHED = "_PUBLISHED"
-_VERSION = re.compile(r"^_v(\d{6,})$")
+_VERSION = re.compile(r"^_v(\d{6,})(?:_[0-9a-f]+)?$")
 
 
 class EmptyInputError(ValueError):
@@ -53,28 +57,23 @@ def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """All version numbers under ``path``, ascending (published or not)."""
-    out = []
-    for name, is_dir in _children(spark, path):
-        m = _VERSION.match(name)
-        if is_dir and m:
-            out.append(int(m.group(1)))
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """(number, time, folder) of the published versions under ``path``, oldest first."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    jvm, out = spark.sparkContext._jvm, []
+    for status in fs.listStatus(p):
+        m = _VERSION.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), PUBLISHED)):
+            out.append((int(m.group(1)), int(status.getModificationTime()), status.getPath().getName()))
     return sorted(out)
 
 
-def _version_path(path: str, n: int) -> str:
-    return f"{path.rstrip('/')}/_v{n:06d}"
-
-
 def latest_version_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the live version (the newest published), or None when there is none."""
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    for n in reversed(_versions(spark, path)):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{_version_path(path, n)}/{PUBLISHED}")):
-            return _version_path(path, n)
-    return None
+    versions = _versions(spark, path)
+    return f"{path.rstrip('/')}/{versions[-1][2]}" if versions else None
 
 
 def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
@@ -95,12 +94,14 @@ def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None
 def read_if_exists(
     spark: SparkSession, path: str, schema: str | T.StructType | None = None
 ) -> DataFrame | None:
-    """The table at ``path``, or None when nothing exists there (a first load).
+    """The table at ``path``, or None when no version was ever published there (a first load).
 
-    Only a missing path means a first load.  A path that exists but cannot be read, such
-    as a folder without a published version or with corrupt files, raises.
+    A missing path and one that holds nothing but attempts that never got published mean a
+    first load.  Anything else that cannot be read, such as corrupt files, raises.
     """
-    if not path_exists(spark, path):
+    children = _children(spark, path)
+    unpublished = children and all(is_dir and _VERSION.match(name) for name, is_dir in children)
+    if not path_exists(spark, path) or (unpublished and latest_version_path(spark, path) is None):
         return None
     df = read_table(spark, path, schema)
     try:
@@ -110,50 +111,126 @@ def read_if_exists(
     return df
 
 
-def write_table(
+@dataclass(frozen=True)
+class Staged:
+    """A table written and checked, but not published yet."""
+
+    path: str
+    folder: str
+    data: DataFrame
+
+
+def stage_table(
     df: DataFrame,
     path: str,
     *,
     partition_by: list[str] | None = None,
     check: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``path`` and return it read back.
+) -> Staged:
+    """Write ``df`` beside the table at ``path`` and check it; the table stays as it is.
 
-    ``check`` receives the staged table and may raise to refuse it; a refused or failed
-    version is removed (it was created by this call) and the previous one stays live.
+    ``check`` receives the staged table and may raise to refuse it.  A refused or failed
+    write removes its own staging folder and nothing else.
     """
     spark = df.sparkSession
     fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    all_v = _versions(spark, path)
-    target = _version_path(path, (all_v[-1] + 1) if all_v else 1)
-    created = False
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    folder = f"{parent}/_staging_{name}_{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        # one shuffle by the partition columns, sized by adaptive execution (skewed values
+        # split, small ones merged), so each folder gets a few well-sized files instead of
+        # one file per task
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+    staged = Staged(path.rstrip("/"), folder, df)
     try:
-        if partition_by:
-            # one shuffle by the partition columns, sized by adaptive execution (skewed
-            # values split, small ones merged), so each folder gets a few well-sized files
-            # instead of one file per task
-            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
-        else:
-            writer = df.write.mode("errorifexists")
-        created = True
-        writer.parquet(target)
-        staged = _read_written(spark, target, df, partition_by)
+        writer.parquet(folder)
+        data = _read_written(spark, folder, staged)
         if check is not None:
-            check(staged)
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/{PUBLISHED}"), False).close()
+            check(data)
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{PUBLISHED}"), False).close()
     except BaseException:
-        if created:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
+        discard(spark, [staged])
         raise
-    return _read_written(spark, target, df, partition_by)
+    return Staged(staged.path, folder, data)
 
 
-def _read_written(spark: SparkSession, target: str, df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    """Read a just-written version; its schema is known, so no footer scan is needed."""
-    if partition_by:
-        return spark.read.parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+def discard(spark: SparkSession, staged: Iterable[Staged]) -> None:
+    """Remove the staging folders of tables that will not be published."""
+    for s in staged:
+        fs, p = _fs(spark, s.folder)
+        fs.delete(p, True)
+
+
+def _move(spark: SparkSession, folder: str, path: str, version: str) -> str:
+    """Move a staged folder into the table at ``path``, which may not exist yet.
+
+    A new table appears with its first version inside, so a path without one never shows.
+    """
+    fs, table = _fs(spark, path)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = f"{path}/{version}"
+    if not fs.exists(table):
+        first = f"{path}_first_{uuid.uuid4().hex}"
+        fs.mkdirs(path_of(first))
+        fs.rename(path_of(folder), path_of(f"{first}/{version}"))
+        if fs.rename(path_of(first), table) and fs.exists(path_of(target)):
+            return target
+        # another writer made the table meanwhile, and this one may have landed inside it
+        inside = f"{path}/{first.rsplit('/', 1)[1]}/{version}"
+        folder = inside if fs.exists(path_of(inside)) else f"{first}/{version}"
+    if not fs.rename(path_of(folder), path_of(target)):
+        raise OSError(f"cannot publish {folder} as {target}")
+    return target
+
+
+def publish(spark: SparkSession, staged: list[Staged]) -> list[DataFrame]:
+    """Make each staged table the newest version of its path and return them read back.
+
+    Everything is written and checked by now; each table changes with one rename.
+    """
+    versions = []
+    for s in staged:
+        number = max((v[0] for v in _versions(spark, s.path)), default=0) + 1
+        versions.append(f"_v{number:06d}_{uuid.uuid4().hex[:12]}")
+    targets = [_move(spark, s.folder, s.path, version) for s, version in zip(staged, versions)]
+    return [_read_written(spark, target, s) for target, s in zip(targets, staged)]
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    *,
+    partition_by: list[str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return it read back.
+
+    See :func:`stage_table` for ``check``; a refused table leaves the previous one live.
+    """
+    return publish(df.sparkSession, [stage_table(df, path, partition_by=partition_by, check=check)])[0]
+
+
+def export_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a plain Parquet folder that any reader can open, and read it back.
+
+    The folder must not exist yet; it appears complete, with one rename.
+    """
+    spark = df.sparkSession
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(f"{path} exists already")
+    staged = stage_table(df, path, partition_by=partition_by)
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged.folder), p):
+        raise OSError(f"cannot publish {staged.folder} as {path}")
+    return _read_written(spark, path, staged)
+
+
+def _read_written(spark: SparkSession, folder: str, staged: Staged) -> DataFrame:
+    """Read a just-written folder; its schema is known, so no footer scan is needed.
+    An empty table keeps its schema, partitioned or not.
+    """
+    return spark.read.schema(staged.data.schema).parquet(folder)
 
 
 def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
