@@ -129,7 +129,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, togethe
     ``together``.  A task reads its rows in order and holds one leader at a time.
     """
     pairs = pairs.checkpoint()
-    parts = pairs.groupBy("leader").agg((F.floor(F.count(F.lit(1)) / together) + 1).alias("parts"))
+    parts = pairs.groupBy("leader").agg((F.floor(F.count(F.lit(1)) / together) + 1).alias("parts")).checkpoint()
     members = pairs.join(parts, "leader").select(
         "node", "leader", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(1).alias("role")
     )

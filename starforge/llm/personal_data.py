@@ -54,17 +54,25 @@ def formatted_spans(text: Column) -> list[Column]:
 
 
 def _candidates(text: Column, known: Column) -> Column:
-    """Identifier-like spans with the two words before them, and whether a known format covers them."""
-    def candidate(s: Column) -> Column:
-        lead = F.regexp_extract(F.lower(F.right(s["before"], F.lit(40))), r"(\S+\s+\S+)\s*$", 1)
+    """Known spans and other identifier-like ones, each with the two words before it."""
+    def candidate(s: Column, is_known: bool) -> Column:
+        start = s["start"].cast("int")
+        before = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
+        lead = F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
         return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["match"]).alias("value"),
-            F.regexp_replace(lead, "[0-9]+", "0").alias("context"),
-            F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])).alias("known"),
+            s["start"].alias("start"), s["end"].alias("end"),
+            F.xxhash64(F.substring(text, start + 1, (s["end"] - s["start"]).cast("int"))).alias("value"),
+            F.regexp_replace(lead, "[0-9]+", "0").alias("context"), F.lit(is_known).alias("known"),
         )
 
-    spans = F.filter(find_spans(text, IDENTIFIER), lambda s: F.length(_digits(s["match"])).between(5, 30))
-    return F.filter(F.transform(spans, candidate), lambda c: c["known"] | (c["context"] != ""))
+    def other(s: Column) -> Column:
+        apart = ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+        return F.length(_digits(s["match"])).between(5, 30) & apart
+
+    return F.filter(F.concat(
+        F.transform(known, lambda s: candidate(s, True)),
+        F.transform(F.filter(find_spans(text, IDENTIFIER), other), lambda s: candidate(s, False)),
+    ), lambda c: c["context"] != "")
 
 
 def trusted_contexts(

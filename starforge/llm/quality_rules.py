@@ -1,8 +1,8 @@
 """Text quality from many weak rules whose reliability is learnt from the corpus itself.
 
 Each rule looks at one property of a text and votes good, bad or not at all.  No labels are
-needed: expectation-maximisation over the counts of vote patterns estimates how often each
-rule is right, and a text is judged by the probability that follows from all of its votes.
+needed: expectation-maximisation over the counts of vote patterns estimates how accurate each
+rule is on good and on bad texts, and a text is judged by the probability that follows from all of its votes.
 There are at most three to the number of rules of such patterns, whatever the corpus size.
 """
 
@@ -18,6 +18,10 @@ from starforge.session import checkpoint_root
 
 SPACE = " \t\n\x0b\f\r"
 WORD_GAP = r"[\x20\x09-\x0D]+"
+#: Estimates of how often a rule approves of good and of bad texts stay within these bounds:
+#: the rules are made so that good texts hardly ever fail one, and most kinds of bad texts
+#: fail only a few.
+BOUNDS = ((0.99, 0.999), (0.3, 0.85))
 FEATURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -84,20 +88,24 @@ def _rules() -> dict[str, tuple[Column, Column]]:
     length = per_word("word_chars")
     return {
         "length": (F.col("n_words") >= 50, F.col("n_words") < 10),
-        "word_length": (length.between(3, 10), (length < 2) | (length > 20)),
+        "word_length": (length.between(3, 10), (length < 1.5) | (length > 40)),
         "symbols": (per_word("n_symbols") <= 0.05, per_word("n_symbols") > 0.3),
         "repeated_lines": (F.col("n_dup_lines") <= 1, F.col("n_dup_lines") > 10),
         "repeated_words": (per_word("n_repeat_words") <= 0.2, per_word("n_repeat_words") > 0.4),
         "shouting": (per_word("n_shouts") <= 0.05, per_word("n_shouts") > 0.3),
-        "sentences": (per_word("n_stops").between(0.005, 0.5), (F.col("n_stops") == 0) & (F.col("n_words") >= 50)),
+        "sentences": (per_word("n_stops").between(0.005, 0.5), per_word("n_stops") > 2),
     }
 
 
-def _good(votes: str, prior: float, accuracy: dict[str, float]) -> Column:
-    """Probability that a text is good, given its votes of 1, 0 or -1 for each rule."""
+def _good(prior: float, approval: dict[str, tuple[float, float]]) -> Column:
+    """Probability that a text is good, given its ``votes`` of 1, 0 or -1 for each rule.
+
+    ``approval`` is how often a rule that votes approves of good texts and of bad ones.
+    """
     odds = F.lit(math.log(prior / (1 - prior)))
-    for name, a in accuracy.items():
-        odds = odds + F.col(votes)[name] * math.log(a / (1 - a))
+    for name, (good, bad) in approval.items():
+        vote = F.col("votes")[name]
+        odds = odds + F.when(vote > 0, math.log(good / bad)).when(vote < 0, math.log((1 - good) / (1 - bad))).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 
@@ -115,23 +123,24 @@ def judge_quality(
     measured = measure(docs, id_col, text_col).withColumn("votes", vote).checkpoint()
     patterns = measured.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).coalesce(1).checkpoint()
 
-    prior, accuracy = 0.8, {k: 0.8 for k in rules}
+    # most bad texts are bad in one way only; this first guess also counts as ten votes in every estimate
+    start = (0.99, 0.8)
+    prior, approval = 0.8, {k: start for k in rules}
     for _ in range(rounds):
-        p = _good("votes", prior, accuracy)
+        p = _good(prior, approval)
         sums = [F.sum(F.col("n") * p).alias("good"), F.sum("n").alias("all")]
         for k in rules:
             v = F.col("votes")[k]
-            sums += [
-                F.sum(F.when(v != 0, F.col("n") * F.when(v > 0, p).otherwise(1 - p))).alias(f"{k}_right"),
-                F.sum(F.when(v != 0, F.col("n"))).alias(f"{k}_votes"),
-            ]
+            for side, share in (("good", p), ("bad", 1 - p)):
+                voted = F.when(v != 0, F.col("n") * share).otherwise(0.0)
+                sums += [F.sum(voted).alias(f"{k}_{side}"), F.sum(F.when(v > 0, voted).otherwise(0.0)).alias(f"{k}_{side}_up")]
         got = patterns.agg(*sums).first()
         if not got["all"]:
             break
-        held = lambda x, low, high: min(max(x, low), high)
-        prior = held(got["good"] / got["all"], 0.05, 0.95)
-        accuracy = {
-            k: held((got[f"{k}_right"] + 4) / (got[f"{k}_votes"] + 5), 0.55, 0.99) if got[f"{k}_votes"] else a
-            for k, a in accuracy.items()
-        }
-    return measured.withColumn("p_good", _good("votes", prior, accuracy)).withColumn("good", F.col("p_good") >= min_good)
+        prior = min(max(got["good"] / got["all"], 0.5), 0.8)
+        for k in rules:
+            approval[k] = tuple(
+                min(max((got[f"{k}_{side}_up"] + 10 * at) / (got[f"{k}_{side}"] + 10), low), high)
+                for side, at, (low, high) in zip(("good", "bad"), start, BOUNDS)
+            )
+    return measured.withColumn("p_good", _good(prior, approval)).withColumn("good", F.col("p_good") >= min_good)
