@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import work_dir
 
 #: Elements without article text, wherever they stand.
 DROPPED = {
@@ -122,6 +122,13 @@ def parse_page(html: str | None) -> list[dict]:
     return parser.finish()
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared work folder."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     min_pages: int = 5, min_share: float = 0.3,
@@ -132,7 +139,6 @@ def extract_main_text(
     pages of the host hold the same.  If a page marks its article, only that is returned.  A
     null or empty page gives an empty text; repeated rows stay; other columns are left out.
     """
-    checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z]+://([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col), F.col(url_col), host.alias("host"), F.col(html_col).alias("html"))
 
@@ -148,7 +154,7 @@ def extract_main_text(
     )
     marked = F.exists("blocks", lambda b: b["article"])
     parsed = parsed.withColumn("blocks", F.when(marked, F.filter("blocks", lambda b: b["article"])).otherwise(F.col("blocks")))
-    parsed = parsed.withColumn("_row", F.monotonically_increasing_id()).checkpoint()  # fixes the row numbers
+    parsed = _stored(parsed.withColumn("_row", F.monotonically_increasing_id()), "pages")  # fixes the row numbers
 
     held = parsed.select(
         "_row", "host", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))).alias("hash")
@@ -157,7 +163,10 @@ def extract_main_text(
     templates = held.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
         n_pages, "host"
     ).where(F.col("n") >= F.col("n_pages") * min_share).select("host", "hash")
-    removed = held.join(templates, ["host", "hash"]).groupBy("_row").agg(F.collect_set("hash").alias("_removed"))
+    # its size is known once it is stored, so that Spark can spare the texts a shuffle where it is small
+    removed = _stored(
+        held.join(templates, ["host", "hash"]).groupBy("_row").agg(F.collect_set("hash").alias("_removed")), "templates"
+    )
     kept = F.filter("blocks", lambda b: F.col("_removed").isNull() | ~F.arrays_overlap(b["inside"], F.col("_removed")))
     return parsed.join(removed, "_row", "left").select(
         F.col(id_col), F.col(url_col), F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")
