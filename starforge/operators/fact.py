@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.config import CURRENT_FLAG, DATE_INSERT, VALID_FROM
+from starforge.config import CURRENT_FLAG, DATE_INSERT, VALID_FROM, VALID_TO
 from starforge.functions.scalars import presence_count, ts_literal
 from starforge.operators.scd import as_datetime
 from starforge.session import checkpoint_root
@@ -49,6 +49,20 @@ def lookup_athlete_key(entries: DataFrame, dim_athlete: DataFrame, keys: list[st
     return lookup_key(entries, current_key_per_member(dim_athlete, keys, key).checkpoint(), keys, key)
 
 
+def lookup_key_at(entries: DataFrame, dim: DataFrame, keys: list[str], key: str, at: str) -> DataFrame:
+    """The key of the version that was valid at each entry's ``at`` time.
+
+    Of several, the one that began last counts; an entry older than its member's history
+    takes the first version.  A member's versions travel in one array, which grows with the
+    loads that changed it, so each entry is joined to one row.
+    """
+    checkpoint_root(entries.sparkSession)
+    history = dim.groupBy(*keys).agg(F.collect_list(F.struct(VALID_FROM, key, VALID_TO)).alias("_versions")).checkpoint()
+    valid = F.filter("_versions", lambda v: (v[VALID_FROM] <= F.col(at)) & (v[VALID_TO].isNull() | (v[VALID_TO] > F.col(at))))
+    found = F.coalesce(F.array_max(valid), F.array_min("_versions"))
+    return entries.join(history, keys, "left").withColumn(key, found[key]).drop("_versions")
+
+
 def lookup_member_key(entries: DataFrame, dim: DataFrame, keys: list[str], key: str) -> DataFrame:
     return lookup_key(entries, unique_member_keys(dim, keys, key), keys, key)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starforge.config import CURRENT_FLAG, DATE_INSERT, VALID_FROM, VALID_TO, DimensionSpec
 from starforge.functions.scalars import any_differs, ts_literal
 from starforge.operators.keys import assign_keys, max_key
+from starforge.session import checkpoint_root
 
 
 class LoadTimeError(ValueError):
@@ -186,6 +187,27 @@ def check_load_time(existing: DataFrame, spec: DimensionSpec, load_ts) -> int:
     return int(top) if top is not None else 0
 
 
+def decide_changes(snapshot: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The snapshot's attributes with ``has_current`` and ``changed`` for each of its keys.
+
+    The current versions of a key are reduced to the smallest and the largest of their
+    tracked values; all of them equal the snapshot exactly when these two do.  A repeated
+    key fails the job instead of opening several versions.
+    """
+    keys = spec.natural_keys
+    others = [c for c in spec.attributes if c not in keys]
+    repeated = F.raise_error(F.lit("snapshot holds more than one row for a natural key")).cast("boolean")
+    rows = snapshot.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_new"), F.count(F.lit(1)).alias("_n"))
+    rows = rows.filter(F.when(F.col("_n") > 1, repeated).otherwise(F.lit(True))).select(*keys, "_new.*")
+    tracked = F.struct(*spec.tracked)
+    state = current.groupBy(*keys).agg(F.min(tracked).alias("_lo"), F.max(tracked).alias("_hi"))
+    has_current = F.col("_lo").isNotNull()
+    changed = has_current & any_differs([(F.col("_lo"), tracked), (F.col("_hi"), tracked)])
+    return rows.join(state, keys, "left").select(
+        *spec.attributes, has_current.alias("has_current"), changed.alias("changed")
+    )
+
+
 def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, load_ts) -> MergeResult:
     """Type 2 load of one snapshot (one row per natural key) into ``existing``.
 
@@ -201,42 +223,21 @@ def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, lo
     cur = current_rows(existing)
     history = existing.filter((F.col(CURRENT_FLAG) == F.lit(False)) | F.col(CURRENT_FLAG).isNull())
 
-    cur_tracked = cur.select(
-        *keys, *[F.col(c).alias(_old(c)) for c in spec.tracked], F.lit(True).alias("_cur"),
-        F.col(spec.surrogate_key).alias("_cur_key"),
-    )
-    paired = snapshot.select(*keys, *spec.tracked).join(cur_tracked, keys, "left")
-    diff = F.coalesce(F.col("_cur") & any_differs([(F.col(c), F.col(_old(c))) for c in spec.tracked]), F.lit(False))
-    status = paired.groupBy(*keys).agg(
-        F.max(F.col("_cur").isNotNull()).alias("has_current"),
-        F.max(diff).alias("changed"),
-        F.count(F.lit(1)).alias("_pairs"),
-        F.count_distinct("_cur_key").alias("_n_current"),
-    )
-    # A key with k snapshot rows pairs k times with each of its current rows; more pairs
-    # than current rows means a repeated key, which fails the job instead of opening k
-    # versions.
-    guard = F.when(
-        F.col("_pairs") != F.greatest(F.col("_n_current"), F.lit(1)),
-        F.raise_error(F.lit("snapshot holds more than one row for a natural key")),
-    )
-    status = status.withColumn("_ok", guard.isNull()).select(*keys, "has_current", "changed", "_ok")
-    to_close = status.filter(F.col("_ok") & F.col("has_current") & F.col("changed")).select(*keys)
-    to_open = status.filter(F.col("_ok") & (~F.col("has_current") | F.col("changed"))).select(*keys)
-    status = status.drop("_ok")
-
-    marked = cur.join(to_close.withColumn("_close", F.lit(True)), keys, "left")
+    checkpoint_root(existing.sparkSession)
+    decided = decide_changes(snapshot, cur, spec).checkpoint()
+    to_close = decided.filter("changed").select(*keys, F.lit(True).alias("_close"))
     closing = F.coalesce(F.col("_close"), F.lit(False))
-    current_out = marked.withColumns(
+    current_out = cur.join(to_close, keys, "left").withColumns(
         {
             VALID_TO: F.when(closing, ts).otherwise(F.col(VALID_TO)),
             CURRENT_FLAG: F.when(closing, F.lit(False)).otherwise(F.col(CURRENT_FLAG)),
         }
     )
-    opened = new_versions(snapshot, to_open, spec, top, load_ts)
+    to_open = decided.filter("changed OR NOT has_current").select(*spec.attributes).dropna(subset=keys)
+    opened = open_versions(assign_keys(to_open, keys, spec.surrogate_key, top), load_ts)
     cols = version_columns(spec)
-    dimension = union_parts(history.select(*cols), current_out.select(*cols), opened)
-    return MergeResult(dimension, status, top)
+    dimension = union_parts(history.select(*cols), current_out.select(*cols), opened.select(*cols))
+    return MergeResult(dimension, decided.select(*keys, "has_current", "changed"), top)
 
 
 def scd2_summary(existing: DataFrame, batch: Snapshot, merge: MergeResult, spec: DimensionSpec) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.config import (
     ATHLETE_KEY, ATHLETE_SPEC, BODY_COLUMNS, ENTRY_COLUMNS, EVENT_COLUMNS, EVENT_KEY, EVENT_SPEC,
-    GAME_COLUMNS, GAME_KEY, GAME_SPEC, LATEST_PROFILE_ORDER, NO_MEDAL, PROFILE_COLUMNS,
+    GAME_COLUMNS, GAME_KEY, GAME_SPEC, LATEST_PROFILE_ORDER, LOAD_DATE, NO_MEDAL, PROFILE_COLUMNS,
 )
 from starforge.operators import cleanse, fact, scd
 
@@ -109,6 +109,20 @@ def create_fact(clean: DataFrame, dim_athlete: DataFrame, dim_event: DataFrame,
     return out.select(*FACT_KEYS, "Medal", "medal_count", "date_insert", *(extra or []))
 
 
+def create_fact_asof(raw: DataFrame, dim_athlete: DataFrame, dim_event: DataFrame, dim_game: DataFrame,
+                     load_ts) -> DataFrame:
+    """Fact rows with the athlete version that was valid when each result was first delivered,
+    so a later change of country does not take old medals along."""
+    entries = raw.where(F.col("ID").isNotNull()).groupBy(*ENTRY_COLUMNS).agg(F.min(LOAD_DATE).alias("delivered"))
+    entries = cleanse.fill_constants(entries, {"Medal": NO_MEDAL})
+    keyed = fact.lookup_member_key(entries, dim_game, GAME_COLUMNS, GAME_KEY)
+    keyed = fact.lookup_member_key(keyed, dim_event, EVENT_COLUMNS, EVENT_KEY)
+    keyed = fact.lookup_key_at(keyed, dim_athlete, ["ID"], ATHLETE_KEY, "delivered")
+    return fact.build_fact(keyed, FACT_KEYS + ["delivered"], load_ts).select(
+        *FACT_KEYS, "Medal", "medal_count", "delivered", "date_insert"
+    )
+
+
 def athlete_snapshot_batch(snapshots: DataFrame, snapshot_ts) -> scd.Snapshot:
     """One snapshot batch of athlete master data, reduced to one row per ID."""
     return scd.snapshot_batch(snapshots, ["ID"], PROFILE_COLUMNS, "snapshot_ts", snapshot_ts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import config as C
-from starforge.operators import audit, cleanse, keys, reports, scd
+from starforge.operators import audit, cleanse, keys, reconcile, reports, scd, trends
 from starforge.plans import athletes, warehouse
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines
@@ -531,3 +531,40 @@ def event_key_drift(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> Data
     c = clean(spark, data_dir)
     rebuilt = athletes.load_event_dimension(c, load_ts)
     return reports.member_key_drift(event_keys(spark, data_dir), rebuilt, C.EVENT_COLUMNS, C.EVENT_KEY, c)
+
+
+# ---------------------------------------------------------------- trends and reconciliation
+
+
+def alltime_medal_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time medals and rank of each country after each edition, a team's medal counted once."""
+    return trends.alltime_standings(clean(spark, data_dir))
+
+
+def athlete_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many athletes of each debut year return in each later year."""
+    return trends.return_cohorts(entries(spark, data_dir))
+
+
+def monthly_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes, movers and mean body measures per country and month, after all master-data batches."""
+    return trends.monthly_rosters(scd2_replay_batches(spark, data_dir))
+
+
+def entry_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that the fact counts more than once, with the columns in which their entries differ."""
+    return reconcile.entry_grain_conflicts(clean(spark, data_dir))
+
+
+def reconcile_athlete_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes that results and master data do not agree on."""
+    return reconcile.reconcile_athletes(clean(spark, data_dir), source(spark, data_dir, "athlete_snapshots"))
+
+
+def build_fact_asof(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> DataFrame:
+    """The fact with the athlete version valid when each result was delivered."""
+    fact = athletes.create_fact_asof(
+        entries(spark, data_dir), scd2_replay_batches(spark, data_dir), event_keys(spark, data_dir),
+        game_keys(spark, data_dir), load_ts,
+    )
+    return write_table(fact, warehouse.Layout(work_dir(spark, "warehouse")).gold("fact_athlete_results"))

@@ -473,6 +473,59 @@ SELECT d.Event, d.Sport, d.old_key, CAST(d.new_key AS BIGINT) AS new_key, d.chan
 FROM drift d LEFT JOIN usage u ON d.Event IS NOT DISTINCT FROM u.Event AND d.Sport IS NOT DISTINCT FROM u.Sport
 WHERE d.change IS NOT NULL"""
 
+ALLTIME_MEDAL_STANDINGS_SQL = f"""
+WITH {CLEAN_CTE},
+dated AS (SELECT * FROM clean WHERE Year IS NOT NULL AND Season IS NOT NULL),
+editions AS (SELECT DISTINCT Year, Season FROM dated),
+medals AS (SELECT DISTINCT Year, Season, City, Sport, Event, Team, NOC, Medal FROM dated
+  WHERE Medal IN ('Gold', 'Silver', 'Bronze')),
+totals AS (
+  SELECT e.Year, e.Season, m.NOC, count(*) FILTER (m.Medal = 'Gold') AS gold,
+    count(*) FILTER (m.Medal = 'Silver') AS silver, count(*) FILTER (m.Medal = 'Bronze') AS bronze
+  FROM editions e JOIN medals m ON (m.Year, m.Season) <= (e.Year, e.Season)
+  GROUP BY e.Year, e.Season, m.NOC)
+SELECT *, CAST(rank() OVER (PARTITION BY Year, Season ORDER BY gold DESC, silver DESC, bronze DESC) AS INTEGER) AS rank
+FROM totals"""
+
+ATHLETE_RETURN_COHORTS_SQL = f"""
+WITH {CLEAN_CTE},
+part AS (SELECT DISTINCT ID, Season, Year FROM clean WHERE Year IS NOT NULL AND Season IS NOT NULL),
+debuts AS (SELECT ID, Season, min(Year) AS debut_year FROM part GROUP BY ID, Season),
+sizes AS (SELECT Season, debut_year, count(*) AS debutants FROM debuts GROUP BY Season, debut_year)
+SELECT Season, debut_year, Year, count(*) AS athletes, any_value(debutants) AS debutants,
+  count(*) / any_value(debutants) AS share
+FROM part JOIN debuts USING (ID, Season) JOIN sizes USING (Season, debut_year)
+GROUP BY Season, debut_year, Year"""
+
+_DETAILS = ["Name", "Sex", "Age", "Height", "Weight", "Team", "NOC", "Medal"]
+_VARYING = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END" for c in _DETAILS
+)
+
+ENTRY_GRAIN_CONFLICTS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT ID, Year, Season, City, Sport, Event, count(*) AS entries, CAST(sum({_MEDAL}) AS BIGINT) AS medals,
+  list_filter([{_VARYING}], lambda x: x IS NOT NULL) AS differs
+FROM clean GROUP BY ID, Year, Season, City, Sport, Event HAVING count(*) > 1"""
+
+_UNMATCHED = ", ".join(
+    f"CASE WHEN NOT EXISTS (SELECT 1 FROM master m WHERE m.ID = l.ID AND m.{c} IS NOT DISTINCT FROM l.{c}) THEN '{c}' END"
+    for c in ["Name", "Sex", "Team", "NOC"]
+)
+
+RECONCILE_ATHLETE_SOURCES_SQL = f"""
+WITH {LATEST_CTE},
+master AS (SELECT * FROM athlete_snapshots s
+  WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM athlete_snapshots t WHERE t.ID = s.ID)),
+usage AS (SELECT ID, count(*) AS entries FROM clean GROUP BY ID),
+compared AS (SELECT l.ID, list_filter([{_UNMATCHED}], lambda x: x IS NOT NULL) AS differs FROM latest l)
+SELECT ID, 'differs' AS status, differs, entries FROM compared JOIN usage USING (ID)
+WHERE len(differs) > 0 AND ID IN (SELECT ID FROM master)
+UNION ALL
+SELECT ID, 'results_only', [], entries FROM usage WHERE ID NOT IN (SELECT ID FROM master)
+UNION ALL
+SELECT DISTINCT ID, 'master_only', [], 0 FROM master WHERE ID NOT IN (SELECT ID FROM usage)"""
+
 QUERIES = {
     "dedupe_rows": DEDUPE_ROWS_SQL,
     "drop_null_keys": DROP_NULL_KEYS_SQL,
@@ -536,4 +589,8 @@ QUERIES = {
     "create_fact": CREATE_FACT_SQL,
     "athlete_versions_by_load": ATHLETE_VERSIONS_BY_LOAD_SQL,
     "event_key_drift": EVENT_KEY_DRIFT_SQL,
+    "alltime_medal_standings": ALLTIME_MEDAL_STANDINGS_SQL,
+    "athlete_return_cohorts": ATHLETE_RETURN_COHORTS_SQL,
+    "entry_grain_conflicts": ENTRY_GRAIN_CONFLICTS_SQL,
+    "reconcile_athlete_sources": RECONCILE_ATHLETE_SOURCES_SQL,
 }
