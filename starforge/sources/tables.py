@@ -50,7 +50,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+def folder_contents(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, whether it is a folder) of everything at ``path``; nothing if it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -82,7 +83,7 @@ def read_table(spark: SparkSession, path: str, schema: str | T.StructType | None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if live is not None:
         return reader.parquet(live)
-    children = _children(spark, path)
+    children = folder_contents(spark, path)
     if any(not n.startswith(("_", ".")) for n, _ in children):
         try:
             return reader.parquet(path)
@@ -99,7 +100,7 @@ def read_if_exists(
     A missing path and one that holds nothing but attempts that never got published mean a
     first load.  Anything else that cannot be read, such as corrupt files, raises.
     """
-    children = _children(spark, path)
+    children = folder_contents(spark, path)
     unpublished = children and all(is_dir and _VERSION.match(name) for name, is_dir in children)
     if not path_exists(spark, path) or (unpublished and latest_version_path(spark, path) is None):
         return None

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.config import ENTRY_COLUMNS, LOAD_DATE, NO_MEDAL
 from starforge.functions.scalars import is_medal
-from starforge.sources.tables import path_exists
+from starforge.sources.tables import folder_contents
 
 BATCH = "batch_id"
 
@@ -50,14 +50,11 @@ class EntryStreamLayout:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def _latest_tally_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
-    top = stored.agg(F.max(BATCH)).first()[0]
-    if top is None:
-        return None
-    return stored.filter(F.col(BATCH) == top).drop(BATCH)
+def _tally_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The newest tally of an earlier micro-batch, found by folder name without reading others."""
+    stored = [int(name.split("=")[1]) for name, _ in folder_contents(spark, path) if name.startswith(f"{BATCH}=")]
+    earlier = [b for b in stored if b < batch_id]
+    return spark.read.parquet(f"{path}/{BATCH}={max(earlier)}") if earlier else None
 
 
 def seen_rows(stream: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
@@ -101,7 +98,7 @@ def process_entry_batch(layout: EntryStreamLayout, columns: list[str] = ENTRY_CO
         target = f"{layout.distinct_entries}/{BATCH}={batch_id}"
         new_in_batch(touched, columns).write.mode("overwrite").parquet(target)
         stored_new = spark.read.parquet(target)
-        previous = _latest_tally_before(spark, layout.tally, batch_id)
+        previous = _tally_before(spark, layout.tally, batch_id)
         tally = add_tallies(previous, tally_increment(stored_new))
         tally.write.mode("overwrite").parquet(f"{layout.tally}/{BATCH}={batch_id}")
 
