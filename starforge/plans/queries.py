@@ -457,6 +457,16 @@ def snapshot_replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_log(spark, root)
 
 
+def apply_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed dimension after its late batches were brought in at their own time."""
+    from starforge.plans.replay import apply_late_batches as apply, replay_snapshot_batches
+
+    snapshots, existing = source(spark, data_dir, "athlete_snapshots"), versions(spark, data_dir)
+    root = work_dir(spark, "late-batches")
+    replay_snapshot_batches(spark, snapshots, existing, root)
+    return apply(spark, snapshots, existing, f"{root}/dim_athlete", f"{root}/in_time_order")
+
+
 def version_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.version_change_log(versions(spark, data_dir))
 

@@ -11,22 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.config import ATHLETE_KEY, ATHLETE_SPEC
+from starforge.config import ATHLETE_KEY, ATHLETE_SPEC, VALID_FROM
 from starforge.functions.scalars import ts_literal
-from starforge.operators.scd import LoadTimeError, scd2_merge, scd2_summary
+from starforge.operators.keys import assign_keys, max_key
+from starforge.operators.scd import LoadTimeError, scd2_merge, scd2_summary, union_parts, version_columns
 from starforge.plans.athletes import athlete_snapshot_batch
 from starforge.plans.warehouse import key_audit, run_together
 from starforge.sources.tables import read_table, write_table
 
 
-def batch_calendar(snapshots: DataFrame) -> list:
-    """(snapshot_ts, first arrival) per batch, in arrival order: one small row per batch."""
-    return (
-        snapshots.groupBy("snapshot_ts")
-        .agg(F.min("received_at").alias("arrived"))
-        .orderBy("arrived", "snapshot_ts")
-        .collect()
-    )
+def batch_calendar(snapshots: DataFrame, order: list[str]) -> list:
+    """(snapshot_ts, first arrival) per batch, ordered by ``order``: one small row per batch."""
+    return snapshots.groupBy("snapshot_ts").agg(F.min("received_at").alias("arrived")).orderBy(*order).collect()
 
 
 LOG_SCHEMA = (
@@ -37,9 +33,11 @@ LOG_SCHEMA = (
 
 
 def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, root: str,
-                            log: bool = False) -> DataFrame:
+                            log: bool = False, by_time: bool = False) -> DataFrame:
     """Merge every batch in arrival order into ``existing``; return the final dimension.
 
+    With ``by_time`` the batches are merged in the order of their as-of times instead, so
+    that only those older than ``existing`` are late.
     Side tables under ``root``: ``late_batches`` (rejected batches) and
     ``conflicting_ids_NNN`` (IDs left out of batch NNN for having two different rows), and
     with ``log`` a ``batch_log`` table holding one row per batch (see :func:`replay_log`).
@@ -49,7 +47,7 @@ def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing:
     dim = existing
     late = []
     logs = []
-    for i, batch in enumerate(batch_calendar(snapshots)):
+    for i, batch in enumerate(batch_calendar(snapshots, ["snapshot_ts"] if by_time else ["arrived", "snapshot_ts"])):
         ts = batch["snapshot_ts"]
         snap = athlete_snapshot_batch(snapshots, ts)
         try:
@@ -94,3 +92,29 @@ def replay_log(spark: SparkSession, root: str) -> DataFrame:
     snapshot, rejected, unchanged, changed, new and absent IDs and the closed and opened
     versions of its merge."""
     return read_table(spark, f"{root}/batch_log", LOG_SCHEMA)
+
+
+def apply_late_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, published: str,
+                       root: str) -> DataFrame:
+    """Bring batches that arrived late into the published dimension at their own time.
+
+    ``published`` is the path of the dimension that a replay in arrival order made from
+    ``existing``.  The history is merged anew in time order under ``root``.  Rows of
+    ``existing`` keep their keys, and a version that a batch opened keeps the key published
+    for its ID and start.  Versions new to the published dimension are keyed after its
+    largest key, by start, then ID.  The published table is replaced once all has been
+    written and its keys have passed their audit.
+    """
+    spec, opening = ATHLETE_SPEC, [*ATHLETE_SPEC.natural_keys, VALID_FROM]
+    cols = version_columns(spec)
+    before = read_table(spark, published)
+    history = replay_snapshot_batches(spark, snapshots, existing, root, by_time=True).select(*cols)
+    by_batch = F.col(ATHLETE_KEY) > max_key(existing, ATHLETE_KEY)
+    known = before.where(by_batch).select(*opening, F.col(ATHLETE_KEY).alias("_published"))
+    opened = history.where(by_batch).join(known, opening, "left")
+    kept = opened.where(F.col("_published").isNotNull()).withColumn(ATHLETE_KEY, F.col("_published"))
+    fresh = opened.where(F.col("_published").isNull()).drop(ATHLETE_KEY)
+    added = assign_keys(fresh, [VALID_FROM, *spec.natural_keys], ATHLETE_KEY, max_key(before, ATHLETE_KEY))
+    given = history.where(~F.coalesce(by_batch, F.lit(False)))
+    dim = union_parts(given, kept.select(*cols), added.select(*cols))
+    return write_table(dim, published, check=key_audit("dim_athlete", ATHLETE_KEY))

@@ -12,7 +12,7 @@ PROFILE = ["ID", "Name", "Sex", "Age", "Height", "Weight", "Team", "NOC"]
 VERSION = PROFILE + ["athlete_key", "valid_from", "valid_to", "current_flag", "date_insert"]
 
 
-def brute_force_replay(path: str) -> list[tuple]:
+def brute_force_replay(path: str, by_time: bool = False) -> list[tuple]:
     con = duckdb.connect()
     versions = [dict(zip(VERSION, r)) for r in con.execute(
         f"SELECT {', '.join(VERSION)} FROM read_parquet('{path}/athlete_versions.parquet')").fetchall()]
@@ -23,7 +23,7 @@ def brute_force_replay(path: str) -> list[tuple]:
     for r in snaps:
         arrival[r[0]] = min(arrival.get(r[0], r[1]), r[1])
     newest = max(v["valid_from"] for v in versions)
-    for ts in sorted(arrival, key=lambda t: (arrival[t], t)):
+    for ts in sorted(arrival, key=lambda t: t if by_time else (arrival[t], t)):
         if ts < newest:
             continue
         rows_by_id = {}
@@ -53,15 +53,35 @@ def brute_force_replay(path: str) -> list[tuple]:
     return sorted((tuple(v[c] for c in VERSION) for v in versions), key=repr)
 
 
+def table_dir(data_root: str, dataset: str) -> str:
+    path = os.path.join(data_root, dataset)
+    return path if os.path.isdir(path) else os.path.join(os.path.dirname(data_root.rstrip("/")), dataset)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_replay_matches_brute_force(spark, data_root, dataset):
-    path = os.path.join(data_root, dataset)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), dataset)
+    path = table_dir(data_root, dataset)
     got = sorted((tuple(r) for r in queries.scd2_replay_batches(spark, path).select(*VERSION).collect()), key=repr)
     assert got == brute_force_replay(path)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_late_batches_take_their_place_and_keys_stay(spark, data_root, dataset):
+    path = table_dir(data_root, dataset)
+    key, start = VERSION.index("athlete_key"), VERSION.index("valid_from")
+    given = duckdb.connect().execute(f"SELECT max(athlete_key) FROM read_parquet('{path}/athlete_versions.parquet')").fetchone()[0]
+    published = brute_force_replay(path)
+    known = {(r[0], r[start]): r[key] for r in published if r[key] > given}
+    top, expected = max(r[key] for r in published), []
+    for r in sorted(brute_force_replay(path, by_time=True), key=lambda r: (r[start], r[0])):
+        k = r[key] if r[key] <= given else known.get((r[0], r[start]))
+        if k is None:
+            k = top = top + 1
+        expected.append(r[:key] + (k,) + r[key + 1 :])
+    got = [tuple(r) for r in queries.apply_late_batches(spark, path).select(*VERSION).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
 def brute_force_log(path: str) -> list[tuple]:
     """Per batch: (batch_no, snapshot_ts, status, the eight merge counts or Nones)."""
     con = duckdb.connect()
