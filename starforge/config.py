@@ -17,6 +17,9 @@ ENTRY_COLUMNS = [
 # Delivery stamp carried by raw entries.
 LOAD_DATE = "load_date"
 
+# Name of the delivered file that a Bronze row came from.
+SOURCE_FILE = "source_file"
+
 # Text columns that become integers during cleansing.
 BODY_COLUMNS = ["Age", "Height", "Weight"]
 

@@ -23,11 +23,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.config import ATHLETE_KEY, BRONZE_SCHEMA, EVENT_KEY, GAME_KEY, LOAD_DATE
+from starforge.config import (
+    ATHLETE_KEY, BRONZE_SCHEMA, ENTRY_COLUMNS, EVENT_KEY, GAME_KEY, LOAD_DATE, NO_MEDAL, SOURCE_FILE,
+)
+from starforge.functions.scalars import csv_fields
 from starforge.operators.audit import audit_primary_key
 from starforge.operators.fact import presence_flag
 from starforge.plans import athletes
-from starforge.sources.csv_lines import read_csv_lines
+from starforge.sources.csv_files import folder_lines
+from starforge.sources.csv_lines import is_blank, read_csv_lines
 from starforge.sources.tables import (
     Staged, discard, publish, read_if_exists, read_table, require_rows, stage_table, write_table,
 )
@@ -87,6 +91,37 @@ def ingest_bronze(spark: SparkSession, lines: DataFrame, bronze_path: str) -> Da
     return write_table(parsed, bronze_path)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, bronze_path: str) -> DataFrame:
+    """Load a folder of delivered CSV files into Bronze and account for every file and line.
+
+    A header is valid if it names each entry column exactly once; the data lines below it
+    are matched to the columns by name and stored with their file's name.  Files without a
+    valid header add no rows.  If no file does, the load fails and Bronze stays as it was.
+    Returns one row per file: its lines, how many were blank, and what Bronze now holds of
+    it.  A file of zero bytes has no lines and is not listed.
+    """
+    lines = folder_lines(spark, folder)
+    columns = F.array_sort(F.array(*map(F.lit, ENTRY_COLUMNS)))
+    names_all_once = F.array_sort(F.filter(csv_fields("line"), lambda v: F.array_contains(columns, v))) == columns
+    is_first = F.col("line_no") == 1
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(~is_first & is_blank(F.col("line"))).alias("blank_lines"),
+        F.max(F.when(is_first, names_all_once)).alias("_valid"),
+    ).checkpoint()
+    valid = lines.join(files.where("_valid"), "file_name", "left_semi")
+    rows = read_csv_lines(valid, BRONZE_SCHEMA, source_col=SOURCE_FILE)
+    bronze = write_table(require_rows(rows, f"CSV files in {folder}"), bronze_path)
+    stored = bronze.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Medal") != NO_MEDAL).alias("medals"),
+        F.min("Year").alias("first_year"), F.max("Year").alias("last_year"),
+    )
+    status = F.when(F.col("_valid"), F.when(F.col("rows") > 0, "loaded").otherwise("no_data")).otherwise("no_header")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "blank_lines", "rows", "medals")]
+    return files.join(stored, "file_name", "left").select(
+        "file_name", status.alias("status"), *counts, "first_year", "last_year"
+    )
+
+
 def transform_silver(spark: SparkSession, bronze: DataFrame, layout: Layout,
                      fills: Mapping[str, int | None] | None = None) -> DataFrame:
     """Cleanse and impute Bronze entries; write the entries and the three entity tables.

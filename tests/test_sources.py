@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from fixtures import lines_frame
 from starforge.config import BRONZE_SCHEMA
+from starforge.plans.warehouse import load_csv_folder
 from starforge.sources.csv_lines import csv_line_rejects, infer_csv_schema, read_csv_lines
 from starforge.sources.tables import (
     EmptyInputError, TableUnreadableError, read_if_exists, read_table, require_rows, write_table,
@@ -148,6 +149,36 @@ def test_read_csv_files_and_path_stages(spark, scratch):
         stages.ingest_bronze(spark, empty, f"{scratch}/wh2/bronze")
 
 
+def test_csv_folder_load_accounts_for_every_file(spark, scratch):
+    """Files made up for the test: other column order, a repeated and a missing column, blanks, no data."""
+    names = BRONZE_SCHEMA.replace(",", "").split()[::2]
+    row = dict(zip(names, ["7", "Ada", "F", "20", "170", "60", "N", "NOR", "2000", "Summer", "Alpha", "Swim", "100m", "Gold"]))
+    other = ["note", *reversed(names)]
+    files = {
+        "plain.csv": [names, list(row.values()), [], ["8", "Bo"]],
+        "other.csv": [other, ["x", *({**row, "Year": "1996", "Medal": "NA"}[c] for c in reversed(names))], ["  "]],
+        "twice.csv": [[*names, "Medal"], list(row.values())],
+        "missing.csv": [names[:-1], list(row.values())[:-1]],
+        "header.csv": [names],
+    }
+    folder, bronze = f"{scratch}/in", f"{scratch}/bronze"
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.writelines(",".join(line) + "\n" for line in lines)
+    open(f"{folder}/empty.csv", "w").close()
+    report = {r[0]: tuple(r)[1:] for r in load_csv_folder(spark, folder, bronze).collect()}
+    assert report == {
+        "plain.csv": ("loaded", 4, 1, 2, 1, 2000, 2000), "other.csv": ("loaded", 3, 1, 1, 0, 1996, 1996),
+        "twice.csv": ("no_header", 2, 0, 0, 0, None, None), "missing.csv": ("no_header", 2, 0, 0, 0, None, None),
+        "header.csv": ("no_data", 1, 0, 0, 0, None, None),
+    }
+    assert {(r.ID, r.Name, r.Year, r.Medal) for r in read_table(spark, bronze).collect()} == {
+        (7, "Ada", 2000, "Gold"), (8, "Bo", None, None), (7, "Ada", 1996, "NA")}
+    with pytest.raises(EmptyInputError):
+        load_csv_folder(spark, f"{folder}/header.csv", bronze)
+    assert read_table(spark, bronze).count() == 3
+
 
 field_text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé;NA0')), max_size=12)
 
