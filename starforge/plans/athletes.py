@@ -24,6 +24,15 @@ def prepared_entries(raw: DataFrame) -> DataFrame:
     return cleanse.prepare_entries(raw, ENTRY_COLUMNS, ["ID"], ["NOC"], {"Medal": NO_MEDAL}, BODY_COLUMNS)
 
 
+def prepared_with_first_load(raw: DataFrame) -> DataFrame:
+    """The prepared entries, each with the time of the first delivery that held it.
+
+    Those first delivered up to some time are the prepared entries of all deliveries so far.
+    """
+    first = raw.groupBy(*ENTRY_COLUMNS).agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+    return cleanse.prepare_entries(first, [*ENTRY_COLUMNS, LOAD_DATE], ["ID"], ["NOC"], {"Medal": NO_MEDAL}, BODY_COLUMNS)
+
+
 def entry_means(raw: DataFrame) -> DataFrame:
     """One row: means of Age, Height and Weight over the prepared entries, and their fills."""
     return cleanse.column_means(prepared_entries(raw), BODY_COLUMNS)
@@ -35,7 +44,12 @@ def clean_entries(raw: DataFrame, fills: Mapping[str, int | None] | None = None)
     ``fills`` fixes the imputation value of a body column (None: use its rounded mean),
     so a shifting mean need not re-version every imputed athlete.
     """
-    return cleanse.impute_mean(prepared_entries(raw), BODY_COLUMNS, fills).select(*ENTRY_COLUMNS)
+    return imputed_entries(prepared_entries(raw), fills)
+
+
+def imputed_entries(prepared: DataFrame, fills: Mapping[str, int | None] | None = None) -> DataFrame:
+    """Prepared entries with their missing body measures filled, as :func:`clean_entries` gives them."""
+    return cleanse.impute_mean(prepared, BODY_COLUMNS, fills).select(*ENTRY_COLUMNS)
 
 
 def latest_profiles(clean: DataFrame) -> DataFrame:

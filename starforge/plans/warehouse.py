@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starforge.config import (
     ATHLETE_KEY, BRONZE_SCHEMA, ENTRY_COLUMNS, EVENT_KEY, GAME_KEY, LOAD_DATE, NO_MEDAL, SOURCE_FILE,
 )
-from starforge.functions.scalars import csv_fields
+from starforge.functions.scalars import csv_fields, ts_literal
 from starforge.operators.audit import audit_primary_key
 from starforge.operators.fact import presence_flag
 from starforge.plans import athletes
@@ -129,7 +129,12 @@ def transform_silver(spark: SparkSession, bronze: DataFrame, layout: Layout,
     The means are computed once, inside the single job that writes the cleansed entries;
     the entity tables are then derived from that stored table, not from Bronze again.
     """
-    clean = write_table(athletes.clean_entries(bronze, fills), layout.clean)
+    return write_silver(athletes.clean_entries(bronze, fills), layout)
+
+
+def write_silver(entries: DataFrame, layout: Layout) -> DataFrame:
+    """Store cleansed entries and the three entity tables derived from them."""
+    clean = write_table(entries, layout.clean)
     run_together([
         lambda: write_table(athletes.athlete_members(clean), layout.silver("athlete_clean")),
         lambda: write_table(athletes.event_members(clean), layout.silver("event_clean")),
@@ -249,13 +254,15 @@ def daily_incremental_loads(spark: SparkSession, entries: DataFrame, root: str,
     """Run the Silver and Gold load once per delivery, in order, on all rows delivered so far.
 
     Each run writes Silver, the three dimensions and the fact, carrying its dimensions into
-    the next run, with the delivery time as load time.  Returns the last fact table.
+    the next run, with the delivery time as load time.  Entries are deduplicated and prepared
+    once for all runs; a run only imputes them, as the means move with every delivery.
+    Returns the last fact table.
     """
     layout = Layout(root)
     fact = None
+    prepared = write_table(athletes.prepared_with_first_load(entries), layout.silver("entries_by_first_load"))
     for day in delivery_dates(entries):
-        so_far = entries.filter(F.col(LOAD_DATE) <= F.lit(day.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-        clean = transform_silver(spark, so_far, layout)
+        clean = write_silver(athletes.imputed_entries(prepared.filter(F.col(LOAD_DATE) <= ts_literal(day))), layout)
         fact = create_gold(spark, clean, layout, day, prior)
     if fact is None:
         raise ValueError("no deliveries to load")
