@@ -4,12 +4,16 @@ A text is compared as a multiset of runs of five words.  Its signature is the ou
 race per register: every run sends out arrivals at random times, at a rate that follows how
 often it occurs, and the earliest arrival wins the register.  Two texts agree in a register
 with the probability of their weighted Jaccard similarity.  Registers are grouped into bands;
-texts that agree in a whole band are candidates, and candidates are compared in full.
+texts that agree in a whole band share a bucket.  All members of a bucket are compared with its
+leader first, which joins most copies at little cost, and then those still in different classes
+with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -106,12 +110,11 @@ def band_texts(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     return texts.select("node", "digest", "text").mapInArrow(sign, "node long, digest binary, keys array<long>")
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """(leader, node) for nodes that share a band with others, from rows of (node, key).
+def buckets(keys: DataFrame) -> DataFrame:
+    """(key, node, leader) for nodes that share a band with others, from rows of (node, key).
 
-    All members of a bucket are paired with its leader, so pairs grow with the members, not
-    with their square.  The leader is the member with the most company over all bands: of a
-    text and its variants, that is the text they all come from.
+    The leader is the member with the most company over all bands: of a text and its
+    variants, that is the text they all come from.
     """
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).checkpoint()
     shared = keys.join(counts, "key").checkpoint()
@@ -119,7 +122,7 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     leaders = shared.join(company, "node").groupBy("key").agg(
         F.max(F.struct(F.col("company"), (-F.col("node")).alias("least"))).alias("top")
     ).select("key", (-F.col("top.least")).alias("leader")).checkpoint()  # lets Spark split a large bucket in the join
-    return shared.join(leaders, "key").where(F.col("leader") != F.col("node")).select("leader", "node").distinct()
+    return shared.join(leaders, "key").select("key", "node", "leader")
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, together: int = 256) -> DataFrame:
@@ -160,6 +163,73 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, togethe
     return rows.mapInArrow(verify, "leader long, node long, similarity double")
 
 
+def close_pairs(
+    sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, parts: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Places of similar multisets that link different classes; where there are two parts,
+    only multisets of different parts are compared.
+
+    Two similar multisets share so much that the rarest runs of one, those beyond
+    ``threshold`` of its weight, cannot all be missing in the other.  So only holders of
+    these runs are compared in full, and none that is similar is passed over.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(runs) for runs, _ in sets])
+    held = np.concatenate([runs for runs, _ in sets])
+    owner = owner[np.argsort(held, kind="stable")]
+    distinct, holders = np.unique(held, return_counts=True)
+    start = np.cumsum(holders) - holders
+    weights = np.array([counts.sum() for _, counts in sets])
+    classes, across = classes.copy(), len(set(parts.tolist())) > 1
+    for i, (runs, counts) in enumerate(sets):
+        at = np.searchsorted(distinct, runs)
+        order = np.argsort(holders[at], kind="stable")
+        left = np.cumsum(counts[order][::-1])[::-1]  # the weight of a run and all more common ones
+        at = at[order[left >= threshold * weights[i] - 1e-6]]
+        near = np.concatenate([owner[start[k] : start[k] + holders[k]] for k in at])
+        near = np.unique(near[(near > i) & (classes[near] != classes[i])])
+        near = near[np.minimum(weights[near], weights[i]) >= threshold * np.maximum(weights[near], weights[i]) - 1e-6]
+        for j in near[parts[near] != parts[i]] if across else near:
+            if classes[j] != classes[i] and similarity(sets[i], sets[j]) >= threshold:
+                yield i, int(j)
+                classes[classes == classes[j]] = classes[i]
+
+
+def links_between_classes(
+    members: DataFrame, texts: DataFrame, threshold: float, together: int = 500
+) -> DataFrame:
+    """(a, b) for classes that hold similar texts, from rows of (key, node, class): the members
+    of each bucket.
+
+    A bucket of more than ``together`` members is divided into parts, and each two parts
+    meet in a task of their own.  Buckets with the same members are compared once.
+    """
+    mixed = members.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+        F.min("class").alias("low"), F.max("class").alias("high"),
+    ).where("low != high").groupBy("n", "x", "y").agg(F.min("key").alias("key"))
+    mixed = mixed.select("key", (F.floor(F.col("n") / together) + 1).alias("parts")).checkpoint()
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    meets = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+        lambda other: F.struct("key", F.least("part", other).alias("a"), F.greatest("part", other).alias("b"), "part"),
+    )
+    sent = members.join(mixed, "key").withColumn("part", part).select("node", "class", F.explode(meets).alias("to"))
+    sent = sent.groupBy("node", "class").agg(F.collect_list("to").alias("to"))
+    rows = texts.join(sent, "node").select("node", "class", "text", F.explode("to").alias("to")).select("to.*", "node", "class", "text")
+    rows = rows.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
+        each = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        for _, group in groupby(each, key=itemgetter(0, 1, 2)):
+            parts, classes, sets = zip(*((part, name, word_runs(text, hashes)) for _, _, _, part, _, name, text in group))
+            found = [(classes[i], classes[j]) for i, j in close_pairs(sets, np.array(classes), np.array(parts), threshold)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long")
+
+
 def find_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, bands: int = 20,
     rows_per_band: int = 5,
@@ -180,11 +250,16 @@ def find_near_copies(
         "node", F.coalesce("first", "node").alias("first"), "keys"
     ).checkpoint()
     keys = known.where("node = first").select("node", F.explode("keys").alias("key")).distinct()
-    links = verified_links(candidate_pairs(keys), texts, threshold)
-    classes = connected_components(links, "leader", "node").withColumnRenamed("node", "first")
-    return known.join(classes, "first", "left").select(
-        F.col("node").alias(id_col), F.coalesce("component", "first").alias("class_id")
+    members = buckets(keys).where("leader != node").checkpoint()
+    links = verified_links(members.select("leader", "node").distinct(), texts, threshold)
+    classes = connected_components(links, "leader", "node")
+    members = members.join(classes, "node", "left").select("key", "node", F.coalesce("component", "node").alias("class"))
+    joined = connected_components(links_between_classes(members.checkpoint(), texts, threshold)).select(
+        F.col("node").alias("class"), F.col("component").alias("whole")
     )
+    return known.join(classes.withColumnRenamed("node", "first"), "first", "left").withColumn(
+        "class", F.coalesce("component", "first")
+    ).join(joined, "class", "left").select(F.col("node").alias(id_col), F.coalesce("whole", "class").alias("class_id"))
 
 
 def keep_one_copy(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -232,6 +232,38 @@ def test_near_copies_against_all_pairs(spark, odd_docs):
     assert near_copies.find_near_copies(odd_docs.limit(0)).count() == 0
 
 
+def test_near_copies_that_share_a_passage_with_a_third_text(spark):
+    rnd = random.Random(12)
+    rows, want = [], {}
+    for i in range(0, 80, 10):
+        passage = words(rnd, 100)
+        whole = f"{passage} {words(rnd, 40)}"
+        rows += [(i, passage), (i + 1, whole), (i + 2, whole + " more")]  # the first resembles neither enough
+        want |= {i: i, i + 1: i + 1, i + 2: i + 1}
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copies.find_near_copies(df, bands=1, rows_per_band=1)
+    assert {r.doc_id: r.class_id for r in got.collect()} == want
+
+
+def test_all_members_of_a_bucket_are_compared(spark):
+    rnd = random.Random(13)
+    shared, texts = words(rnd, 60), []
+    for _ in range(15):
+        text = f"{shared} {words(rnd, 60)}".split()
+        for _ in range(4):
+            texts.append(" ".join(text))
+            text[rnd.randrange(len(text))] = "changed"
+            text[rnd.randrange(len(text))] = "changed"
+    sets = [near_copies.word_runs(t, quality_model.Hashes()) for t in texts]
+    pairs = [(a, b) for b in range(60) for a in range(b) if near_copies.similarity(sets[a], sets[b]) >= 0.8]
+    df = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    members = df.select(F.lit(7).cast("long").alias("key"), "node", F.col("node").alias("class"))
+    want = {tuple(r) for r in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    for together in (500, 16):
+        links = near_copies.links_between_classes(members, df, 0.8, together)
+        assert {tuple(r) for r in components.connected_components(links).collect()} == want
+
+
 def test_vector_search_against_brute_force(spark):
     rnd = np.random.default_rng(10)
     data = rnd.normal(size=(3000, 16)).round(3)
