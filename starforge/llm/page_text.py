@@ -3,7 +3,8 @@
 Pages of a site repeat whole elements: menus, notices, link lists.  Every container element
 gets a hash of all it holds, hashes are counted over the pages of each host, and containers
 that recur on many of them are removed together with those whose tag or class names their
-purpose.  The article itself is never taken for a template, however often its words recur.
+purpose.  That holds inside the article too, but the article itself is never taken for a
+template, however often its words recur.
 """
 
 from __future__ import annotations
@@ -36,61 +37,66 @@ PURPOSE = re.compile(
     r"|related|login|search|widget)(?:$|[\s_-])", re.I,
 )
 ARTICLE = {"article", "main"}
+#: An element with this share of the page's text is the page's layout, whatever its class says.
+MOST = 0.8
+IN_HEAD = {"html", "head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
 BLOCK = "array<struct<text:string,inside:array<bigint>,article:boolean>>"
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "number", "dropped", "article")
+    __slots__ = ("tag", "parts", "parent", "named", "hidden", "size", "hash", "dropped", "article")
 
-    def __init__(self, tag: str, number: int, dropped: bool, article: bool):
-        self.tag, self.parts, self.number, self.dropped, self.article = tag, [tag], number, dropped, article
+    def __init__(self, tag: str, parent: _Element | None = None, named: bool = False):
+        self.tag, self.parts, self.parent, self.named = tag, [tag], parent, named
+        self.hidden = tag in DROPPED or (parent is not None and parent.hidden and tag not in ARTICLE)
+        self.size, self.hash, self.dropped, self.article = 0, 0, False, False
 
 
 class PageParser(HTMLParser):
-    """Collects text blocks with the numbers of the containers around them."""
+    """Collects text blocks with the containers around them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, list[int], bool]] = []
-        self.hashes: list[int] = []
-        self._open = [_Element("", self._number(), False, False)]
+        self._blocks: list[tuple[str, _Element]] = []
+        self._elements: list[_Element] = []
+        self._open = [_Element("")]
         self._text: list[str] = []
 
-    def _number(self) -> int:
-        self.hashes.append(0)
-        return len(self.hashes) - 1
-
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
             top = self._open[-1]
             top.parts.append(text)
-            if not top.dropped:
-                # an element that holds the article is no template, nor is anything within it
-                inside = [] if top.article else [e.number for e in self._open[1:]]
-                self.blocks.append((text, inside, top.article))
+            top.size += 0 if top.hidden else len(text)
+            self._blocks.append((text, top))
 
     def _close(self) -> None:
         e = self._open.pop()
         digest = hashlib.blake2b("\0".join(e.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-        self.hashes[e.number] = int.from_bytes(digest, "big", signed=True)
+        e.hash, e.parts = int.from_bytes(digest, "big", signed=True), []
         self._open[-1].parts.append(digest.hex())
+        self._open[-1].size += e.size
+
+    def _close_tag(self, tag: str) -> None:
+        if any(e.tag == tag for e in self._open):
+            while self._open[-1].tag != tag:
+                self._close()
+            self._close()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self._open[-1].tag == "head" and tag not in IN_HEAD):  # the end tag of head may be left out
+            self._flush()
+            self._close_tag("head")
         if tag in ("br", "td", "th", "img"):
             self._text.append(" ")
         if tag not in BLOCKS:
             return
         self._flush()
         if tag in CONTAINERS:
-            top = self._open[-1]
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            own = tag in DROPPED or bool(PURPOSE.search(names))
-            starts = tag in ARTICLE and not own
-            # an element left open before the article does not swallow it
-            dropped = own or (top.dropped and not (starts and not top.article))
-            self._open.append(_Element(tag, self._number(), dropped, starts or top.article))
+            self._open.append(_Element(tag, self._open[-1], bool(PURPOSE.search(names))))
+            self._elements.append(self._open[-1])
         else:
             self._open[-1].parts.append(tag)
 
@@ -98,25 +104,46 @@ class PageParser(HTMLParser):
         if tag not in BLOCKS:
             return
         self._flush()
-        if tag in CONTAINERS and any(e.tag == tag for e in self._open):
-            while self._open[-1].tag != tag:
-                self._close()
-            self._close()
+        if tag in CONTAINERS:
+            self._close_tag(tag)
 
     def handle_data(self, data):
         self._text.append(data)
 
-    def finish(self) -> list[dict]:
+    def finish(self) -> tuple[list[dict], int | None]:
         self.close()
         self._flush()
         while len(self._open) > 1:
             self._close()
-        return [{"text": t, "inside": [self.hashes[n] for n in inside], "article": a} for t, inside, a in self.blocks]
-
-
-def parse_page(html: str | None) -> list[dict]:
+        most = MOST * self._open[0].size
+        for e in self._elements:  # the outer ones first
+            up = e.parent
+            named = e.named and e.size < most and (up.dropped or e.tag not in ARTICLE | {"body"})
+            own = e.tag in DROPPED or named
+            starts = e.tag in ARTICLE and not own
+            # an element left open before the article does not swallow it
+            e.dropped = own or (up.dropped and not (starts and not up.article))
+            e.article = starts or up.article
+        articles = [e for e in self._elements if e.tag in ARTICLE and not e.dropped]
+        article = around = max(articles, key=lambda e: (e.tag == "article", e.size), default=None)
+        kept = set()  # the article and what holds it are no templates
+        while around is not None:
+            kept.add(around)
+            around = around.parent
+        blocks = []
+        for text, e in self._blocks:
+            if not e.dropped:
+                blocks.append({"text": text, "inside": [], "article": e.article})
+                while not blocks[-1]["article"] and e.parent is not None:
+                    if e not in kept:
+                        blocks[-1]["inside"].append(e.hash)
+                    e = e.parent
+        return blocks, article and article.hash
+
+
+def parse_page(html: str | None) -> tuple[list[dict], int | None]:
     """Text blocks of a page in order: text, hashes of the containers around it, and whether
-    it stands in the article."""
+    it stands in the article.  Then the hash of the article, if there is one."""
     parser = PageParser()
     parser.feed(html or "")
     return parser.finish()
@@ -136,7 +163,7 @@ def extract_main_text(
     """One row per page: id, url and ``text``, its blocks joined by line ends.
 
     A container is a template when at least ``min_pages`` pages and ``min_share`` of all
-    pages of the host hold the same.  If a page marks its article, only that is returned.  A
+    pages of the host hold the same; pages with the same article count once.  If a page marks its article, only that is returned.  A
     null or empty page gives an empty text; repeated rows stay; other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z]+://([^/?#:]+)", 1)), F.lit(""))
@@ -145,22 +172,24 @@ def extract_main_text(
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64())), ("article", pa.bool_())]))
         for b in batches:
-            blocks = pa.array([parse_page(h.as_py()) for h in b.column(3)], kind)
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], blocks], [id_col, url_col, "host", "blocks"])
+            found = [parse_page(h.as_py()) for h in b.column(3)]
+            blocks, articles = pa.array([f[0] for f in found], kind), pa.array([f[1] for f in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], blocks, articles], [id_col, url_col, "host", "blocks", "_article"])
 
     kinds = dict(rows.dtypes)
     parsed = rows.mapInArrow(
-        parse, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, host string, blocks {BLOCK}"
+        parse, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, host string, blocks {BLOCK}, _article long"
     )
     marked = F.exists("blocks", lambda b: b["article"])
     parsed = parsed.withColumn("blocks", F.when(marked, F.filter("blocks", lambda b: b["article"])).otherwise(F.col("blocks")))
     parsed = _stored(parsed.withColumn("_row", F.monotonically_increasing_id()), "pages")  # fixes the row numbers
 
+    story = F.coalesce("_article", "_row").alias("story")
     held = parsed.select(
-        "_row", "host", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))).alias("hash")
+        "_row", "host", story, F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))).alias("hash")
     )
-    n_pages = parsed.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    templates = held.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
+    n_pages = parsed.select("host", story).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
+    templates = held.select("host", "hash", "story").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
         n_pages, "host"
     ).where(F.col("n") >= F.col("n_pages") * min_share).select("host", "hash")
     # its size is known once it is stored, so that Spark can spare the texts a shuffle where it is small

@@ -128,6 +128,16 @@ def test_page_text_drops_what_the_site_repeats(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_page_text_keeps_articles_whose_class_names_a_purpose():
+    def text(html):
+        return [b["text"] for b in page_text.parse_page(html)[0]]
+
+    assert text('<div>Top</div><article class="post category-social"><p>Story</p></article>') == ["Top", "Story"]
+    assert text('<body class="right-sidebar"><p>Story</p><div class="sidebar">Links</div>') == ["Story"]
+    assert text('<div class="page has-sidebar"><p>A story of many words</p></div><p>End</p>') == ["A story of many words", "End"]
+    assert text("<head><title>t</title><body><p>Story</p>") == text("<head><title>t</title><p>Story</p>") == ["Story"]
+
+
 def test_encoder_equals_the_tokenizer(encoder):
     rnd = random.Random(1)
     texts = ["", " ", "It's  they'RE\n\n9 lives, 'll'd", "İstanbul ß Straße ΑΣ σ 😀 é <|endoftext|>x", "tab\tand\x0bmore wide"]
