@@ -134,7 +134,7 @@ class PageParser(HTMLParser):
         for text, e in self._blocks:
             if not e.dropped:
                 blocks.append({"text": text, "inside": [], "article": e.article})
-                while not blocks[-1]["article"] and e.parent is not None:
+                while e.parent is not None:
                     if e not in kept:
                         blocks[-1]["inside"].append(e.hash)
                     e = e.parent

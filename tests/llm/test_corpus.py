@@ -128,6 +128,16 @@ def test_page_text_drops_what_the_site_repeats(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_page_text_drops_what_recurs_inside_articles(spark):
+    def page(i, story):
+        return (i, f"https://site.example.com/{i}", f"""<main><div><article><div><p>Read our other offers</p></div>
+          <div><p>Story {story}</p></div></article></div></main>""")
+
+    pages = spark.createDataFrame([page(i, min(i, 6)) for i in range(14)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
+    assert got == {i: f"Story {min(i, 6)}" for i in range(14)}  # a story on many pages is no template
+
+
 def test_page_text_keeps_articles_whose_class_names_a_purpose():
     def text(html):
         return [b["text"] for b in page_text.parse_page(html)[0]]
