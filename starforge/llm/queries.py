@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import near_copies, packing, page_text, personal_data, quality_model, quality_rules, secret_scan, vectors
+from starforge.llm import license_scan, near_copies, packing, page_text, personal_data, quality_model, quality_rules, secret_scan, vectors
 from starforge.llm.mixing import mix_sources
 from starforge.llm.spans import count_kind, spans_text
 from starforge.llm.tokens import default_tokenizer
@@ -87,3 +87,15 @@ def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(table(spark, data_dir, "documents")).select(
         "doc_id", *quality_rules.FEATURES, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "p_good"
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, and where it names one of the common families."""
+    named = F.filter("licenses", lambda x: x["family"])
+    starts = F.transform(named, lambda x: x["start"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x["label"]))), ",")
+    return license_scan.find_licenses(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["score"])), F.lit(0.0)).alias("score"),
+    )
