@@ -159,8 +159,8 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` says; columns stay as they are."""
     copies = mix.where(F.col("copies") > 0).select(
-        F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("copies").alias("_copies")
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col("copies").cast("int").alias("copies")
     )
-    return docs.join(
-        copies, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))
-    ).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"))  # so that no column of the documents clashes with the mix's
+    same = F.col("doc")[id_col].eqNullSafe(F.col("id")) & F.col("doc")[source_col].eqNullSafe(F.col("source"))
+    return rows.join(copies, same).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

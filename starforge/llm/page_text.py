@@ -1,17 +1,18 @@
 """The main text of web pages, without what belongs to the site.
 
-Pages of a site repeat whole elements: menus, notices, link lists.  Every container element
-gets a hash of all it holds, hashes are counted over the pages of each host, and containers
-that recur on many of them are removed together with those whose tag or class names their
-purpose.  That holds inside the article too, but the article itself is never taken for a
-template, however often its words recur.
+Pages of a site repeat whole elements: menus, notices, link lists.  Every element gets a hash
+of all it holds, hashes are counted over the pages of each host, and elements that recur on
+many of them are removed together with those whose tag or class names their purpose.  That
+holds inside the article too, down to single paragraphs and list items.  The article itself is
+never taken for a template, however often its words recur, nor are headings, since the articles
+of a site may share the titles of their sections.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -40,16 +41,23 @@ ARTICLE = {"article", "main"}
 #: An element with this share of the page's text is the page's layout, whatever its class says.
 MOST = 0.8
 IN_HEAD = {"html", "head", "title", "meta", "link", "base", "script", "style", "noscript", "template"}
-BLOCK = "array<struct<text:string,inside:array<bigint>,article:boolean>>"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "summary", "caption", "legend", "figcaption"}
+PARTS = "array<struct<hash:bigint,first:int,last:int>>"
+
+
+def _hash(parts: Iterable[str]) -> int:
+    digest = hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
 class _Element:
-    __slots__ = ("tag", "parts", "parent", "named", "hidden", "size", "hash", "dropped", "article")
+    __slots__ = ("tag", "parts", "parent", "named", "hidden", "size", "hash", "dropped", "article", "first", "last")
 
     def __init__(self, tag: str, parent: _Element | None = None, named: bool = False):
         self.tag, self.parts, self.parent, self.named = tag, [tag], parent, named
-        self.hidden = tag in DROPPED or (parent is not None and parent.hidden and tag not in ARTICLE)
+        self.hidden = (tag in DROPPED and tag != "form") or (parent is not None and parent.hidden and tag not in ARTICLE)
         self.size, self.hash, self.dropped, self.article = 0, 0, False, False
+        self.first, self.last = None, None
 
 
 class PageParser(HTMLParser):
@@ -57,7 +65,8 @@ class PageParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self._blocks: list[tuple[str, _Element]] = []
+        self._blocks: list[tuple[str, str, _Element]] = []
+        self._block = ""
         self._elements: list[_Element] = []
         self._open = [_Element("")]
         self._text: list[str] = []
@@ -69,13 +78,13 @@ class PageParser(HTMLParser):
             top = self._open[-1]
             top.parts.append(text)
             top.size += 0 if top.hidden else len(text)
-            self._blocks.append((text, top))
+            self._blocks.append((text, self._block, top))
+        self._block = ""
 
     def _close(self) -> None:
         e = self._open.pop()
-        digest = hashlib.blake2b("\0".join(e.parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
-        e.hash, e.parts = int.from_bytes(digest, "big", signed=True), []
-        self._open[-1].parts.append(digest.hex())
+        e.hash, e.parts = _hash(e.parts), []
+        self._open[-1].parts.append(str(e.hash))
         self._open[-1].size += e.size
 
     def _close_tag(self, tag: str) -> None:
@@ -99,6 +108,7 @@ class PageParser(HTMLParser):
             self._elements.append(self._open[-1])
         else:
             self._open[-1].parts.append(tag)
+            self._block = tag
 
     def handle_endtag(self, tag):
         if tag not in BLOCKS:
@@ -110,7 +120,7 @@ class PageParser(HTMLParser):
     def handle_data(self, data):
         self._text.append(data)
 
-    def finish(self) -> tuple[list[dict], int | None]:
+    def finish(self) -> tuple[list[str], list[dict], int | None]:
         self.close()
         self._flush()
         while len(self._open) > 1:
@@ -119,7 +129,7 @@ class PageParser(HTMLParser):
         for e in self._elements:  # the outer ones first
             up = e.parent
             named = e.named and e.size < most and (up.dropped or e.tag not in ARTICLE | {"body"})
-            own = e.tag in DROPPED or named
+            own = named or (e.tag in DROPPED and not (e.tag == "form" and e.size >= most))
             starts = e.tag in ARTICLE and not own
             # an element left open before the article does not swallow it
             e.dropped = own or (up.dropped and not (starts and not up.article))
@@ -130,20 +140,26 @@ class PageParser(HTMLParser):
         while around is not None:
             kept.add(around)
             around = around.parent
-        blocks = []
-        for text, e in self._blocks:
-            if not e.dropped:
-                blocks.append({"text": text, "inside": [], "article": e.article})
-                while e.parent is not None:
-                    if e not in kept:
-                        blocks[-1]["inside"].append(e.hash)
-                    e = e.parent
-        return blocks, article and article.hash
-
-
-def parse_page(html: str | None) -> tuple[list[dict], int | None]:
-    """Text blocks of a page in order: text, hashes of the containers around it, and whether
-    it stands in the article.  Then the hash of the article, if there is one."""
+        blocks = [b for b in self._blocks if not b[2].dropped]
+        blocks = [b for b in blocks if b[2].article] or blocks
+        parts = []
+        for i, (text, tag, e) in enumerate(blocks):
+            e.first, e.last = i if e.first is None else e.first, i
+            if tag not in HEADINGS:
+                parts.append({"hash": _hash([text]), "first": i, "last": i})
+        for e in reversed(self._elements):  # the inner ones first
+            if e.first is not None:
+                up = e.parent
+                up.first = e.first if up.first is None else min(e.first, up.first)
+                up.last = e.last if up.last is None else max(e.last, up.last)
+                if e not in kept:
+                    parts.append({"hash": e.hash, "first": e.first, "last": e.last})
+        return [b[0] for b in blocks], parts, article and article.hash
+
+
+def parse_page(html: str | None) -> tuple[list[str], list[dict], int | None]:
+    """Text blocks of a page in order, only those of the article if it marks one; the hash of
+    each element with its first and last block; and the hash of the article."""
     parser = PageParser()
     parser.feed(html or "")
     return parser.finish()
@@ -160,43 +176,41 @@ def extract_main_text(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     min_pages: int = 5, min_share: float = 0.3,
 ) -> DataFrame:
-    """One row per page: id, url and ``text``, its blocks joined by line ends.
+    """One row per page: id, url and ``text``, its blocks with an empty line between them.
 
-    A container is a template when at least ``min_pages`` pages and ``min_share`` of all
-    pages of the host hold the same; pages with the same article count once.  If a page marks its article, only that is returned.  A
-    null or empty page gives an empty text; repeated rows stay; other columns are left out.
+    An element is a template when at least ``min_pages`` pages and ``min_share`` of all pages
+    of the host hold the same; pages with the same article count once.  If a page marks its
+    article, only that is returned.  A null or empty page gives an empty text; repeated rows
+    stay; other columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z]+://([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col), F.col(url_col), host.alias("host"), F.col(html_col).alias("html"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64())), ("article", pa.bool_())]))
+        kind = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
         for b in batches:
             found = [parse_page(h.as_py()) for h in b.column(3)]
-            blocks, articles = pa.array([f[0] for f in found], kind), pa.array([f[1] for f in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], blocks, articles], [id_col, url_col, "host", "blocks", "_article"])
+            columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.list_(pa.string()), kind, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*b.columns[:3], *columns], [id_col, url_col, "host", "blocks", "parts", "_article"])
 
     kinds = dict(rows.dtypes)
-    parsed = rows.mapInArrow(
-        parse, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, host string, blocks {BLOCK}, _article long"
-    )
-    marked = F.exists("blocks", lambda b: b["article"])
-    parsed = parsed.withColumn("blocks", F.when(marked, F.filter("blocks", lambda b: b["article"])).otherwise(F.col("blocks")))
+    parsed = rows.mapInArrow(parse, f"`{id_col}` {kinds[id_col]}, `{url_col}` {kinds[url_col]}, host string, "
+                                    f"blocks array<string>, parts {PARTS}, _article long")
     parsed = _stored(parsed.withColumn("_row", F.monotonically_increasing_id()), "pages")  # fixes the row numbers
 
     story = F.coalesce("_article", "_row").alias("story")
-    held = parsed.select(
-        "_row", "host", story, F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))).alias("hash")
-    )
+    held = parsed.select("_row", "host", story, F.explode("parts").alias("p")).select("_row", "host", "story", "p.*")
     n_pages = parsed.select("host", story).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    templates = held.select("host", "hash", "story").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).join(
-        n_pages, "host"
-    ).where(F.col("n") >= F.col("n_pages") * min_share).select("host", "hash")
+    counted = held.select("host", "hash", "story").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
+    templates = counted.where(F.col("n") >= min_pages).join(n_pages, "host").where(
+        F.col("n") >= F.col("n_pages") * min_share
+    ).select("host", "hash")
     # its size is known once it is stored, so that Spark can spare the texts a shuffle where it is small
     removed = _stored(
-        held.join(templates, ["host", "hash"]).groupBy("_row").agg(F.collect_set("hash").alias("_removed")), "templates"
-    )
-    kept = F.filter("blocks", lambda b: F.col("_removed").isNull() | ~F.arrays_overlap(b["inside"], F.col("_removed")))
-    return parsed.join(removed, "_row", "left").select(
-        F.col(id_col), F.col(url_col), F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")
+        held.join(templates, ["host", "hash"]).groupBy("_row").agg(F.collect_set(F.struct("first", "last")).alias("_removed")),
+        "templates",
     )
+    kept = F.filter("blocks", lambda b, i: ~F.exists("_removed", lambda r: i.between(r["first"], r["last"])))
+    return parsed.join(removed, "_row", "left").select(F.col(id_col), F.col(url_col), F.array_join(
+        F.when(F.col("_removed").isNull(), F.col("blocks")).otherwise(kept), "\n\n"
+    ).alias("text"))

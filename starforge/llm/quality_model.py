@@ -86,7 +86,8 @@ def train_quality(
     )
     share = min(1.0, max_rows / max(labels.count(), 1))
     known = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = docs.join(F.broadcast(known), F.col(id_col) == F.col("_id")).where(F.col(text_col).isNotNull())
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
+    sample = texts.join(F.broadcast(known), F.col("_doc") == F.col("_id"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
@@ -99,7 +100,7 @@ def train_quality(
         rows = [(np.frombuffer(f.as_py(), "<u4"), y.as_py()) for f, y in zip(table["found"], table["label"])]
         return pa.table({"weights": [train_ftrl(rows).tobytes()]})
 
-    encoded = sample.select(F.xxhash64("_id", F.lit(7)), "_label", text_col).mapInArrow(
+    encoded = sample.select(F.xxhash64("_id", F.lit(7)), "_label", "_text").mapInArrow(
         encode, "key long, label int, found binary"
     )
     fitted = encoded.groupBy(F.lit("model")).applyInArrow(fit, "weights binary").first()

@@ -84,7 +84,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents to keep: those that pass two firm rules and that all rules together call good."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return quality_rules.judge_quality(table(spark, data_dir, "documents")).select(
+    return quality_rules.judge_quality(table(spark, data_dir, "documents"), settled=failed).select(
         "doc_id", *quality_rules.FEATURES, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "p_good"
     )
 

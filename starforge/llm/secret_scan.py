@@ -2,9 +2,9 @@
 
 Some secrets show by themselves: assignments to a telling name, access key identifiers and
 long hexadecimal strings.  Others are only suspicious: another provider's key identifier, a
-random-looking string, a service address.  A credential has several parts, so suspicious
-parts are joined on the stretch of text they stand in, and one is reported only when parts
-that complete it stand in the same or a neighbouring stretch.
+random-looking string, a service address.  A credential has several parts, so each suspicious
+part is joined to the parts around it, and reported only when those that complete it stand
+near enough: a value near a key identifier, an identifier near a value, an address near both.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.spans import cut_spans, find_spans, label_spans, let
+from starforge.llm.spans import cut_spans, find_spans, label_spans, let, running
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -28,19 +28,24 @@ def _looks_random(s: Column) -> Column:
     return s.rlike("[A-Z]") & s.rlike("[a-z]") & s.rlike("[0-9]")
 
 
-def _stretches(spans: Column, scope: int) -> Column:
-    return F.array_distinct(F.transform(spans, lambda s: F.floor(s["start"] / scope)))
-
-
-def _near(cells: Column) -> Column:
-    return F.array_distinct(F.flatten(F.transform(cells, lambda c: F.array(c - 1, c, c + 1))))
+def _within(parts: Column, kinds: list[str], scope: int) -> Column:
+    """For each of the parts, sorted by start, whether one of ``kinds`` lies at most ``scope`` away."""
+    far = 2**40
+    of_kind = lambda p: p["kind"].isin(kinds)
+    before = let(F.transform(parts, lambda p: F.when(of_kind(p), p["end"]).otherwise(-far)),
+                 lambda ends: running(ends, F.greatest, -far))
+    after = let(F.reverse(F.transform(parts, lambda p: F.when(of_kind(p), p["start"]).otherwise(far))),
+                lambda starts: F.reverse(running(starts, F.least, far)))
+    return F.transform(F.arrays_zip(parts.alias("p"), before.alias("b"), after.alias("a")), lambda x: (
+        (x["p"]["start"] - x["b"] <= scope) | (x["a"] - x["p"]["end"] <= scope)
+    ))
 
 
 def secret_spans(text: Column, scope: int = 400) -> Column:
     """All secrets of a text as (start, order, end, kind) in order of start, then of kind.
 
-    ``scope`` is the length in characters of the stretches on which parts are joined.  A
-    null or empty text has none.
+    ``scope`` is how many characters may lie between the parts of one credential.  A null or
+    empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
     assigned = F.filter(
@@ -55,21 +60,19 @@ def secret_spans(text: Column, scope: int = 400) -> Column:
         find_spans(text, ADDRESS, "://").alias("endpoint"),
     )
 
+    def confirmed(parts: Column) -> Column:
+        near = F.arrays_zip(
+            parts.alias("part"), _within(parts, ["access", "key_id"], scope).alias("id"),
+            _within(parts, ["assign", "hex", "key_secret"], scope).alias("value"),
+        )
+        complete = lambda x: F.when(x["part"]["kind"] == "key_id", x["value"]).when(
+            x["part"]["kind"] == "key_secret", x["id"]).when(x["part"]["kind"] == "endpoint", x["id"] & x["value"]).otherwise(True)
+        return F.transform(F.filter(near, complete), lambda x: x["part"])
+
     def linked(f: Column) -> Column:
-        strong = [label_spans(f[k], k, i) for i, k in enumerate(KINDS[:3])]
-        ids = _near(_stretches(F.concat(f["access"], f["key_id"]), scope))
-        values = _near(_stretches(F.concat(f["assign"], f["hex"], f["key_secret"]), scope))
-
-        def within(kind: str, cells: Column) -> Column:
-            own = _stretches(f[kind], scope)
-            kept = let(F.array_intersect(own, cells), lambda c: F.filter(
-                f[kind], lambda s: F.array_contains(c, F.floor(s["start"] / scope))
-            ))
-            return label_spans(kept, kind, KINDS.index(kind))
-
-        confirmed = [within("key_id", values), within("key_secret", ids), within("endpoint", F.array_intersect(ids, values))]
+        parts = F.array_sort(F.concat(*(label_spans(f[k], k, i) for i, k in enumerate(KINDS))))
         any_weak = F.size(f["key_id"]) + F.size(f["key_secret"]) + F.size(f["endpoint"]) > 0
-        return F.array_sort(F.when(any_weak, F.concat(*strong, *confirmed)).otherwise(F.concat(*strong)))
+        return let(parts, lambda p: F.when(any_weak, confirmed(p)).otherwise(p))
 
     return let(weak, linked)
 

@@ -20,24 +20,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
-def running_totals(values: Column) -> Column:
-    """Running totals of an array of long values, first element included.
+def running(values: Column, combine: Callable[[Column, Column], Column] = lambda a, b: a + b, start: int = 0) -> Column:
+    """Running results of an array of long values, first element included; totals by default.
 
-    Arrays are summed in blocks, since appending to one growing array would take time
-    with the square of its length.
+    ``combine`` joins two results and leaves any other than ``start`` as it is when joined
+    with that.  Arrays are taken in blocks, since appending to one growing array would take
+    time with the square of its length.
     """
     def fold(xs: Column) -> Column:
         return F.aggregate(
             xs,
             F.array().cast("array<bigint>"),
-            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0)) + x)),
+            lambda acc, x: F.concat(acc, F.array(combine(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(start)), x))),
         )
 
     def joined(blocks: Column) -> Column:
         return let(
             fold(F.transform(blocks, lambda b: F.element_at(b, -1))),
             lambda tops: F.flatten(F.transform(
-                blocks, lambda b, i: F.transform(b, lambda x: x + F.coalesce(F.get(tops, i - 1), F.lit(0)))
+                blocks, lambda b, i: F.transform(b, lambda x: combine(x, F.coalesce(F.get(tops, i - 1), F.lit(start))))
             )),
         )
 
@@ -58,7 +59,7 @@ def find_spans(text: Column, pattern: str, needs: str | None = None) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
         steps = F.zip_with(gaps, found, lambda g, m: (F.length(g) + F.length(m)).cast("bigint"))
         return let(gaps, lambda gs: F.transform(
-            F.arrays_zip(found.alias("m"), let(steps, running_totals).alias("e"), gs.alias("g")),
+            F.arrays_zip(found.alias("m"), let(steps, lambda x: running(x)).alias("e"), gs.alias("g")),
             lambda x: F.struct(
                 (x["e"] - F.length(x["m"])).alias("start"), x["e"].alias("end"), x["m"].alias("match"), x["g"].alias("before")
             ),

@@ -16,7 +16,7 @@ from starforge.llm import (
     components, mixing, near_copies, packing, page_text, personal_data, quality_model, quality_rules, secret_scan, token_counts,
     vectors,
 )
-from starforge.llm.spans import cut_spans, find_spans, running_totals, spans_text
+from starforge.llm.spans import cut_spans, find_spans, running, spans_text
 from starforge.llm.tokens import Encoder, default_tokenizer
 
 DOC = "doc_id long, text string, source string, known string, secrets string, n int"
@@ -44,11 +44,11 @@ def encoder():
     return Encoder(open(default_tokenizer(), encoding="utf-8").read())
 
 
-def test_spans_and_running_totals(spark):
+def test_spans_and_running(spark):
     text = "é 12 x 345 " * 400 + "6"
     row = spark.createDataFrame([(text,)], "t string").select(
         find_spans(F.col("t"), "[0-9]+").alias("s"),
-        running_totals(F.sequence(F.lit(1).cast("long"), F.lit(1000).cast("long"))).alias("r"),
+        running(F.sequence(F.lit(1).cast("long"), F.lit(1000).cast("long"))).alias("r"),
     ).withColumn("cut", cut_spans(F.lit(text), F.col("s"), "#")).first()
     assert [(s.start, s.end, s.match) for s in row.s] == [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", text)]
     assert row.r == [i * (i + 1) // 2 for i in range(1, 1001)]
@@ -66,6 +66,9 @@ def test_secrets_link_weak_parts(spark, odd_docs):
     assert [s.split(":")[0] for s in got[1].split(",")] == ["key_id", "key_secret", "endpoint"]
     assert got[2] == got[3] == got[4] == ""
     assert [s.split(":")[0] for s in got[5].split(",")] == ["assign", "hex"]
+    shifted = [(lead * 1000 + gap, "x " * (lead // 2) + key_id + " " * gap + value) for lead in range(0, 900, 90) for gap in (1, 400, 401)]
+    for r in secret_scan.find_secrets(spark.createDataFrame(shifted, "doc_id long, text string")).collect():
+        assert len(r.secrets) == (0 if r.doc_id % 1000 == 401 else 2)  # wherever in the text the two parts stand
     assert secret_scan.find_secrets(odd_docs).where(F.size("secrets") > 0).count() == 0
     clean = secret_scan.redact_secrets(odd_docs)
     assert clean.columns == odd_docs.columns and clean.exceptAll(odd_docs).isEmpty()
@@ -82,9 +85,29 @@ def test_personal_data_formats_and_contexts(spark, odd_docs):
     assert [k.kind for k in got[21].known] == ["email", "ip"] and [k.kind for k in got[22].known] == ["card"]
     assert not got[23].known and not got[23].found
     assert personal_data.find_personal_data(odd_docs).count() == 8
+    long = spark.createDataFrame([(1, "x@" + "a." * 100_000 + "example")], "doc_id long, text string")  # a made-up domain
+    assert [(k.kind, k.start, k.end) for k in personal_data.find_personal_data(long).first().known] == [("email", 0, 200_009)]
     assert personal_data.find_personal_data(odd_docs.limit(0)).count() == 0
 
 
+def test_formats_against_regular_expressions(spark):
+    """Made-up texts full of near misses; the plain patterns leave out what a failed match covers."""
+    rnd = random.Random(9)
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    pieces = ["a", "b.c", "@", "@", ".", "-", " ", " ", "+", "(", "1", "25", "255", "256", "4111 1111 1111 1111", "10.0.0.1", "x@y.z", "+1 555 0100 22"]
+    texts = {i: "".join(rnd.choice(pieces) for _ in range(rnd.randint(5, 60))) for i in range(1500)}
+    for r in personal_data.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        expected = sorted((m.start(), k, m.end()) for k, (p, ok) in plain.items() for m in re.finditer(p, texts[r.doc_id]) if ok(m[0]))
+        assert sorted((x.start, x.kind, x.end) for x in r.known) == expected, texts[r.doc_id]
+
+
 def test_quality_rules(spark, odd_docs):
     rnd = random.Random(5)
     rows = [(i, ". ".join(words(rnd, 12) for _ in range(8)) + ".") for i in range(40)]
@@ -98,6 +121,21 @@ def test_quality_rules(spark, odd_docs):
     assert quality_rules.judge_quality(odd_docs.limit(0)).count() == 0
 
 
+def test_quality_rules_unlearn_a_rule_that_is_often_wrong(spark):
+    rnd = random.Random(6)
+    prose = lambda lead: ". ".join(" ".join(lead + w for w in words(rnd, 12).split()) + " end" for _ in range(10)) + "."
+    plain = lambda text: re.sub("[0-9]+", "", text)
+    rows = [(i, plain(prose("$" if i % 2 else ""))) for i in range(200)]  # dollar signs are common in this corpus
+    rows += [(300 + i, "buy%%% now*** " * 30 + "!!! " * 40) for i in range(20)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r for r in judged.collect()}
+    assert got[1].votes.symbols == -1 and all(got[i].good for i in range(200))
+    assert not any(got[300 + i].good for i in range(20))
+    counts = Counter(r.votes for r in got.values())
+    _, approval = quality_rules.learn_approval([(v.asDict(), n) for v, n in counts.items()], list(got[1].votes.asDict()))
+    assert approval["symbols"][0] < 0.7 < 0.9 < approval["plain_words"][0]
+
+
 def test_quality_model_on_held_out_rows(spark, odd_docs):
     rnd = random.Random(7)
     rows = [(i, words(rnd, 60) if i % 2 else " ".join(w + "***" for w in words(rnd, 60).split()), i % 2) for i in range(400)]
@@ -107,6 +145,8 @@ def test_quality_model_on_held_out_rows(spark, odd_docs):
     assert scored.where((F.col("score") >= 0.5).cast("int") != F.col("quality")).isEmpty()
     odd = quality_model.score_quality(odd_docs.withColumn("score", F.lit("old")), weights)
     assert odd.where(F.col("score").between(0, 1)).count() == 8
+    clashing = df.select("doc_id", "text", *(F.lit("x").alias(c) for c in ("_id", "_label", "_text", "_doc")))
+    assert (quality_model.train_quality(clashing, df.select("doc_id", "quality")) == weights).all()
     assert not quality_model.train_quality(df.limit(0), df.limit(0)).any()
 
 
@@ -114,7 +154,7 @@ def test_page_text_drops_what_the_site_repeats(spark):
     def page(i):
         return (i, f"https://site.example.com/{i}", f"""<html><head><title>t</title><script>var a="</p>";</script></head><body>
           <nav><a href=x>menu {i}</a></nav><div>We repeat this on all pages</div><div class="ad big">buy {i}</div>
-          <article><h1>Head &amp; {i}</h1><p>First <b>bold<br>line</b><p>The same words everywhere</article>
+          <article><h1>Head &amp; {i}</h1><p>First <b>bold<br>line</b> {i}<p>More <i>{i} words</i><p>The same notice everywhere</article>
           <section id=comments><p>nice {i}</p></section><footer>end {i}</footer>""")
 
     def bare(i):
@@ -123,7 +163,7 @@ def test_page_text_drops_what_the_site_repeats(spark):
     pages = spark.createDataFrame([*map(page, range(6)), *map(bare, range(6)), (50, None, None), (51, "x", "")],
                                   "page_id long, url string, html string")
     got = {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()}
-    assert got[3] == "Head & 3\nFirst bold line\nThe same words everywhere"
+    assert got[3] == "Head & 3\n\nFirst bold line 3\n\nMore 3 words"
     assert got[103] == "Story 3" and got[50] == got[51] == ""
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
@@ -138,11 +178,26 @@ def test_page_text_drops_what_recurs_inside_articles(spark):
     assert got == {i: f"Story {min(i, 6)}" for i in range(14)}  # a story on many pages is no template
 
 
+def test_page_text_of_odd_pages(spark):
+    story = "A story of many words, told in one form"
+    pages = [
+        (1, "https://a.example.com/1", f"<body><form id=main-form><div><p>{story}</p></div><input></form><p>End"),
+        (2, "https://a.example.com/2", "<div>" * 20_000 + story), (3, "https://a.example.com/3", f"<p>{story}</p>" * 20_000),
+        (4, "https://a.example.com/4", "<p>Twice"), (4, "https://a.example.com/4", "<p>Twice"),
+    ]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    df = df.select("*", *(F.lit("x").alias(c) for c in ("text", "host", "parts", "blocks", "_row")))
+    got = page_text.extract_main_text(df)
+    assert got.columns == ["page_id", "url", "text"]
+    rows = sorted((r.page_id, r.text) for r in got.collect())
+    assert rows == [(1, f"{story}\n\nEnd"), (2, story), (3, "\n\n".join([story] * 20_000)), (4, "Twice"), (4, "Twice")]
+
+
 def test_page_text_keeps_articles_whose_class_names_a_purpose():
     def text(html):
-        return [b["text"] for b in page_text.parse_page(html)[0]]
+        return page_text.parse_page(html)[0]
 
-    assert text('<div>Top</div><article class="post category-social"><p>Story</p></article>') == ["Top", "Story"]
+    assert text('<div>Top</div><article class="post category-social"><p>Story</p></article>') == ["Story"]
     assert text('<body class="right-sidebar"><p>Story</p><div class="sidebar">Links</div>') == ["Story"]
     assert text('<div class="page has-sidebar"><p>A story of many words</p></div><p>End</p>') == ["A story of many words", "End"]
     assert text("<head><title>t</title><body><p>Story</p>") == text("<head><title>t</title><p>Story</p>") == ["Story"]
@@ -208,7 +263,9 @@ def test_mixing_meets_targets(spark, odd_docs):
     for r in mix.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target"),
                                        F.max("copies").alias("most")).collect():
         assert abs(r.taken - r.target) <= 60 and r.most <= 3
-    assert mixing.repeat_documents(df, mix).count() == mix.agg(F.sum("copies")).first()[0]
+    clashing = df.select("*", *(F.lit("x").alias(c) for c in ("id", "_id", "doc", "copies", "col")))
+    mixed = mixing.repeat_documents(clashing, mix)
+    assert mixed.columns == clashing.columns and mixed.count() == mix.agg(F.sum("copies")).first()[0]
     assert mixing.mix_sources(odd_docs).count() == 7  # the repeated row counts as one document
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
