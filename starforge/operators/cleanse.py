@@ -9,6 +9,7 @@ integers, and finally nulls are imputed with means taken over exactly those rows
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,25 @@ def column_means(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def measure_sums(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """The sum and the number of recorded values of each column, per group: ``<column>_sum``
+    and ``<column>_recorded``, with ``rows`` beside them.
+
+    Unlike means, these can be kept and added up: a new delivery brings its own sums, and no
+    older one is read again.
+    """
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *(F.coalesce(F.sum(F.col(c).cast("long")), F.lit(0)).alias(f"{c}_sum") for c in columns),
+        *(F.count(c).alias(f"{c}_recorded") for c in columns),
+    )
+
+
+def fill_value(total: int, recorded: int) -> int | None:
+    """The mean of ``recorded`` values that add up to ``total``, rounded half up; None for none."""
+    return int(Decimal(str(total / recorded)).quantize(Decimal(1), ROUND_HALF_UP)) if recorded else None
+
+
 def impute_mean(
     df: DataFrame,
     columns: list[str],

@@ -208,17 +208,21 @@ def decide_changes(snapshot: DataFrame, current: DataFrame, spec: DimensionSpec)
     )
 
 
-def scd2_merge(existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, load_ts) -> MergeResult:
+def scd2_merge(
+    existing: DataFrame, snapshot: DataFrame, spec: DimensionSpec, load_ts, start_after: int | None = None
+) -> MergeResult:
     """Type 2 load of one snapshot (one row per natural key) into ``existing``.
 
     Per key: if every current version equals the snapshot on the tracked columns (null
     safe), nothing changes; otherwise all its current versions close at ``load_ts`` and a
     version with all snapshot attributes opens.  Keys without a current version get a
     first version.  Closed versions and keys absent from the snapshot are kept as they
-    are.  Replaying the same snapshot changes nothing.
+    are.  Replaying the same snapshot changes nothing.  A caller that knows the largest key,
+    and that no version is newer than ``load_ts``, passes it as ``start_after``, which spares a
+    pass over the dimension.
     """
     keys = spec.natural_keys
-    top = check_load_time(existing, spec, load_ts)
+    top = check_load_time(existing, spec, load_ts) if start_after is None else start_after
     ts = ts_literal(as_datetime(load_ts))
     cur = current_rows(existing)
     history = existing.filter((F.col(CURRENT_FLAG) == F.lit(False)) | F.col(CURRENT_FLAG).isNull())

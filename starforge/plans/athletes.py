@@ -69,12 +69,15 @@ def game_members(clean: DataFrame) -> DataFrame:
     return cleanse.extract_entity(clean, GAME_COLUMNS)
 
 
-def load_athlete_dimension(clean: DataFrame, existing: DataFrame | None, load_ts) -> DataFrame:
-    """Type 2 load from the latest profile per athlete; a first load when ``existing`` is None."""
+def load_athlete_dimension(clean: DataFrame, existing: DataFrame | None, load_ts, start_after: int | None = None) -> DataFrame:
+    """Type 2 load from the latest profile per athlete; a first load when ``existing`` is None.
+
+    See :func:`starforge.operators.scd.scd2_merge` for ``start_after``.
+    """
     snapshot = latest_profiles(clean)
     if existing is None:
         return scd.scd2_initial(snapshot, ATHLETE_SPEC, load_ts)
-    return scd.scd2_merge(existing, snapshot, ATHLETE_SPEC, load_ts).dimension
+    return scd.scd2_merge(existing, snapshot, ATHLETE_SPEC, load_ts, start_after).dimension
 
 
 def load_event_dimension(clean: DataFrame, load_ts) -> DataFrame:

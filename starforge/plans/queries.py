@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge import config as C
 from starforge.operators import audit, cleanse, keys, reconcile, reports, scd, trends
-from starforge.plans import athletes, warehouse
+from starforge.plans import athletes, daily, warehouse
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines
 from starforge.sources.tables import require_rows as _require_rows
@@ -526,8 +526,8 @@ def run_warehouse_load(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> D
 
 
 def daily_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.daily_incremental_loads(spark, entries(spark, data_dir), work_dir(spark, "daily"),
-                                             prior_dimensions(spark, data_dir))
+    return daily.daily_incremental_loads(spark, entries(spark, data_dir), work_dir(spark, "daily"),
+                                         prior_dimensions(spark, data_dir))
 
 
 def athlete_versions_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ already-merged snapshot changes nothing, and a type 0 append of known members ad
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import (
-    ATHLETE_KEY, BRONZE_SCHEMA, ENTRY_COLUMNS, EVENT_KEY, GAME_KEY, LOAD_DATE, NO_MEDAL, SOURCE_FILE,
+    ATHLETE_KEY, BRONZE_SCHEMA, ENTRY_COLUMNS, EVENT_KEY, GAME_KEY, NO_MEDAL, SOURCE_FILE,
 )
-from starforge.functions.scalars import csv_fields, ts_literal
+from starforge.functions.scalars import csv_fields
 from starforge.operators.audit import audit_primary_key
 from starforge.operators.fact import presence_flag
 from starforge.plans import athletes
@@ -199,11 +198,15 @@ def create_dimensions(spark: SparkSession, clean: DataFrame, layout: Layout, loa
     return dict(zip(staged, publish(spark, list(staged.values()))))
 
 
-def stage_fact(clean: DataFrame, dims: Mapping[str, DataFrame], layout: Layout, load_ts) -> Staged:
-    """Write the whole fact table; refuses one whose rows or medals differ from the entries'."""
+def stage_fact(clean: DataFrame, dims: Mapping[str, DataFrame], layout: Layout, load_ts,
+               expected: tuple[int, int] | None = None) -> Staged:
+    """Write the whole fact table; refuses one whose rows or medals differ from the entries'.
+
+    ``expected`` are those two numbers, if the caller knows them already.
+    """
     fact = athletes.create_fact(clean, dims["dim_athlete"], dims["dim_event"], dims["dim_game"], load_ts)
     totals = [F.count(F.lit(1)), F.coalesce(F.sum("medal_count"), F.lit(0))]
-    expected = presence_flag(clean).agg(*totals).first()
+    expected = expected or presence_flag(clean).agg(*totals).first()
 
     def complete(staged: DataFrame) -> None:
         got = staged.agg(*totals).first()
@@ -244,30 +247,5 @@ def run_warehouse_load(spark: SparkSession, lines: DataFrame, root: str, load_ts
     return create_gold(spark, clean, layout, load_ts, prior)
 
 
-def delivery_dates(entries: DataFrame) -> list[dt.datetime]:
-    """The delivery calendar: one timestamp per delivery, ascending."""
-    return [r[0] for r in entries.select(LOAD_DATE).distinct().orderBy(LOAD_DATE).collect()]
-
-
-def daily_incremental_loads(spark: SparkSession, entries: DataFrame, root: str,
-                            prior: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Run the Silver and Gold load once per delivery, in order, on all rows delivered so far.
-
-    Each run writes Silver, the three dimensions and the fact, carrying its dimensions into
-    the next run, with the delivery time as load time.  Entries are deduplicated and prepared
-    once for all runs; a run only imputes them, as the means move with every delivery.
-    Returns the last fact table.
-    """
-    layout = Layout(root)
-    fact = None
-    prepared = write_table(athletes.prepared_with_first_load(entries), layout.silver("entries_by_first_load"))
-    for day in delivery_dates(entries):
-        clean = write_silver(athletes.imputed_entries(prepared.filter(F.col(LOAD_DATE) <= ts_literal(day))), layout)
-        fact = create_gold(spark, clean, layout, day, prior)
-    if fact is None:
-        raise ValueError("no deliveries to load")
-    return fact
-
-
 def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, Layout(root).gold(name))

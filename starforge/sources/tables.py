@@ -215,14 +215,21 @@ def write_table(
 def export_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a plain Parquet folder that any reader can open, and read it back.
 
-    The folder must not exist yet; it appears complete, with one rename.
+    The folder appears complete.  An earlier export stays at ``path`` until the new one is
+    written, and is then moved aside, to ``_replaced_...`` beside it, for its owner to remove.
     """
     spark = df.sparkSession
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        raise FileExistsError(f"{path} exists already")
+    fs, p = _fs(spark, path.rstrip("/"))
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     staged = stage_table(df, path, partition_by=partition_by)
-    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged.folder), p):
+    aside = None
+    if fs.exists(p):
+        aside = path_of(p.getParent(), f"_replaced_{p.getName()}_{uuid.uuid4().hex}")
+        if not fs.rename(p, aside):
+            raise OSError(f"cannot move the earlier export at {path} aside")
+    if not fs.rename(path_of(staged.folder), p):
+        if aside is not None:
+            fs.rename(aside, p)
         raise OSError(f"cannot publish {staged.folder} as {path}")
     return _read_written(spark, path, staged)
 

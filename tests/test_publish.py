@@ -7,6 +7,7 @@ import pytest
 from fixtures import DIRTY_CSV, T1, T2, lines_frame
 from starforge.operators.scd import LoadTimeError
 from starforge.plans import stages, warehouse
+from starforge.sources.csv_files import read_csv
 from starforge.sources.tables import (
     export_table, latest_version_path, publish, read_if_exists, read_table, stage_table, write_table,
 )
@@ -42,8 +43,12 @@ def test_export_opens_with_a_plain_reader_and_may_be_empty(spark, scratch):
     assert spark.read.parquet(f"{scratch}/by_year").where("Year = 2001").count() == 3
     empty = export_table(rows.limit(0), f"{scratch}/empty", ["Year"])
     assert empty.count() == 0 and set(empty.columns) == {"id", "Year"}
-    with pytest.raises(FileExistsError):
-        export_table(rows, f"{scratch}/by_year")
+    with pytest.raises(Exception, match="DIVIDE"):
+        export_table(rows.selectExpr("id DIV (id - id) AS id", "Year"), f"{scratch}/by_year", ["Year"])
+    assert spark.read.parquet(f"{scratch}/by_year").count() == 6
+    export_table(rows.where("Year = 2001"), f"{scratch}/by_year", ["Year"])
+    assert spark.read.parquet(f"{scratch}/by_year").count() == 3
+    assert sorted(n for n in os.listdir(f"{scratch}/by_year") if n.startswith("Year")) == ["Year=2001"]
 
 
 def _gold(spark, layout):
@@ -76,6 +81,14 @@ def test_gold_changes_as_one_or_not_at_all(spark, scratch, monkeypatch):
     assert _gold(spark, layout) == before
 
 
+def test_csv_with_many_more_columns_and_rows_of_empty_fields(spark, scratch):
+    more = [f"x{i}" for i in range(40)]
+    with open(f"{scratch}/wide.csv", "w") as f:
+        f.write("\n".join([",".join([*more, "a", "b"]), ",".join(["1"] * 40 + ["7", '"u,v"']), "," * 41, "", ",".join(["2"] * 40)]) + "\n")
+    got = read_csv(spark, f"{scratch}/wide.csv", "a int, b string").collect()
+    assert sorted(map(tuple, got), key=repr) == [(7, "u,v"), (None, None), (None, None)]
+
+
 def test_csv_folder_with_two_column_orders(spark, scratch):
     src = f"{scratch}/in"
     os.makedirs(src)
