@@ -8,7 +8,7 @@ sorted row by row.  Only report-sized tables are ever broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.config import (
@@ -49,6 +49,27 @@ def medal_tally(clean: DataFrame, by_profile: str = "NOC", by_entry: str = "Year
     )
 
 
+def tally_changes(entries: DataFrame, old_profiles: DataFrame, new_profiles: DataFrame, is_new: Column) -> DataFrame:
+    """Why a medal tally moved, per country code and year: (NOC, Year, reason, entries, medals).
+
+    ``entries`` are those of the new tally, ``is_new`` holds for those the old one lacked, and
+    the profiles (one per ID) give each athlete's country in either.  An old entry whose athlete
+    changed country is 'moved_out' of the old one, with negative numbers, and 'moved_in' to the
+    new one.  Entries are summed per athlete and year before they meet the profiles.
+    """
+    per = entries.groupBy("ID", "Year", is_new.alias("_new")).agg(
+        F.count(F.lit(1)).alias("_entries"), _medal_count().alias("_medals"))
+    country = lambda profiles, name: profiles.select("ID", F.col("NOC").alias(name))
+    both = per.join(country(new_profiles, "_to"), "ID", "left").join(country(old_profiles, "_from"), "ID", "left")
+    part = lambda reason, noc, sign: F.struct(F.lit(reason).alias("reason"), F.col(noc).alias("NOC"), F.lit(sign).alias("sign"))
+    moved = F.when(~F.col("_from").eqNullSafe(F.col("_to")), F.array(part("moved_in", "_to", 1), part("moved_out", "_from", -1)))
+    reasons = F.when(F.col("_new"), F.array(part("new", "_to", 1))).otherwise(moved)
+    return both.select("Year", "_entries", "_medals", F.explode(reasons).alias("r")).groupBy("r.NOC", "Year", "r.reason").agg(
+        F.sum(F.col("_entries") * F.col("r.sign")).cast("long").alias("entries"),
+        F.sum(F.col("_medals") * F.col("r.sign")).cast("long").alias("medals"),
+    )
+
+
 def star_tally(fact: DataFrame, dim_athlete: DataFrame, dim_game: DataFrame,
                by_athlete: str = "NOC", by_game: str = "Year") -> DataFrame:
     """Entries and medals per (athlete attribute, edition attribute) read from the star schema.

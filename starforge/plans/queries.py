@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import config as C
+from starforge.functions.scalars import ts_literal
 from starforge.operators import audit, cleanse, keys, reconcile, reports, scd, trends
-from starforge.plans import athletes, daily, warehouse
+from starforge.plans import athletes, daily, fact_years, release, warehouse
+from starforge.plans.history import History
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines
+from starforge.sources.releases import Releases
 from starforge.sources.tables import require_rows as _require_rows
 from starforge.sources.tables import export_table, write_table
 
@@ -578,3 +581,58 @@ def build_fact_asof(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> Data
         game_keys(spark, data_dir), load_ts,
     )
     return write_table(fact, warehouse.Layout(work_dir(spark, "warehouse")).gold("fact_athlete_results"))
+
+
+# ---------------------------------------------------------------- releases and partial loads
+
+
+def publish_gold_release(spark: SparkSession, data_dir: str, load_ts=LOAD_TS, keep: int = 1) -> DataFrame:
+    """All four Gold tables loaded, audited and published as one release; one row per table.
+
+    The athlete dimension left by earlier loads is mended first, since a release with several
+    current versions of one athlete is refused.
+    """
+    root = work_dir(spark, "release")
+    c = write_table(clean(spark, data_dir), f"{root}/athlete_events_clean")
+    prior = {**prior_dimensions(spark, data_dir), "dim_athlete": repair_multiple_current(spark, data_dir)}
+    return release.release_summary(release.publish_gold(spark, c, prior, f"{root}/gold", load_ts, keep), load_ts)
+
+
+def refresh_fact_years(spark: SparkSession, data_dir: str, old_ts=LOAD_TS, new_ts="2024-04-02 00:00:00") -> DataFrame:
+    """The fact by year as published before the latest delivery, brought up to date with it."""
+    raw = entries(spark, data_dir)
+    latest = raw.agg(F.max(C.LOAD_DATE)).first()[0]
+    store = Releases(spark, work_dir(spark, "fact-years"))
+
+    def fact(rows: DataFrame, load_ts) -> DataFrame:
+        return athletes.create_fact(athletes.clean_entries(rows), versions(spark, data_dir), event_keys(spark, data_dir),
+                                    game_keys(spark, data_dir), load_ts, extra=["Year"])
+
+    fact_years.refresh_fact_years(store, fact(raw.where(F.col(C.LOAD_DATE) < F.lit(latest)), old_ts), old_ts)
+    fact_years.refresh_fact_years(store, fact(raw, new_ts), new_ts)
+    return store.read(fact_years.FACT).select(*C.FACT_COLUMNS, "Year")
+
+
+def tally_change_reasons(spark: SparkSession, data_dir: str, since="2024-03-01 06:00:00") -> DataFrame:
+    """Why the medal tally over all deliveries differs from that over those up to ``since``."""
+    first = write_table(athletes.prepared_with_first_load(entries(spark, data_dir)), f"{work_dir(spark, 'tally')}/entries")
+    is_new = F.col(C.LOAD_DATE) > ts_literal(since)
+    profiles = lambda rows: athletes.latest_profiles(athletes.imputed_entries(rows))
+    return reports.tally_changes(first, profiles(first.where(~is_new)), profiles(first), is_new)
+
+
+def prune_superseded_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """The snapshot replay with only the newest versions of the dimension kept; one row per version."""
+    from starforge.plans.replay import replay_keeping_newest
+
+    return replay_keeping_newest(
+        spark, source(spark, data_dir, "athlete_snapshots"), versions(spark, data_dir), work_dir(spark, "pruned-replay"), keep
+    )[0]
+
+
+def scd2_merge_in_buckets(spark: SparkSession, data_dir: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """The type 2 load of one snapshot into a dimension stored so that only touched buckets are rewritten."""
+    store = History(Releases(spark, work_dir(spark, "scd2-buckets")), "dim_athlete", C.ATHLETE_SPEC)
+    store.begin(versions(spark, data_dir))
+    store.merge(_snapshot(spark, data_dir, snapshot_ts).rows, snapshot_ts)
+    return store.read()

@@ -9,6 +9,8 @@ approximate, iterative or depends on CSV parsing are checked by other tests inst
 
 from __future__ import annotations
 
+import re
+
 from starforge.config import ENTRY_COLUMNS
 
 SNAPSHOT_TS = "TIMESTAMP '2024-01-01 00:00:00'"
@@ -89,6 +91,28 @@ MEDAL_TALLY_SQL = f"""WITH {LATEST_CTE}
 SELECT l.NOC, c.Year, CAST(count(*) AS BIGINT) AS entries, CAST(sum({_MEDAL.replace('Medal', 'c.Medal')}) AS BIGINT) AS medals
 FROM clean c JOIN latest l ON c.ID = l.ID GROUP BY l.NOC, c.Year"""
 
+_SINCE = "TIMESTAMP '2024-03-01 06:00:00'"
+
+
+def _latest_ctes(rows: str, name: str) -> str:
+    """The common table expressions down to the latest profiles, over some rows and under names of their own."""
+    text = LATEST_CTE.replace("FROM athlete_entries", f"FROM athlete_entries WHERE {rows}")
+    return re.sub(r"\b(deduped|prepared|means|clean|latest)\b", rf"\1_{name}", text)
+
+
+TALLY_CHANGE_REASONS_SQL = f"""WITH {_latest_ctes(f'load_date <= {_SINCE}', 'old')}, {_latest_ctes('true', 'new')},
+first AS (
+  SELECT {_ENTRY_COLS}, min(load_date) > {_SINCE} AS is_new FROM athlete_entries WHERE ID IS NOT NULL GROUP BY ALL),
+moved AS (
+  SELECT f.Year, {_MEDAL} AS medal, f.is_new, n.NOC AS new_noc, o.NOC AS old_noc
+  FROM first f LEFT JOIN latest_new n ON f.ID = n.ID LEFT JOIN latest_old o ON f.ID = o.ID),
+parts AS (
+  SELECT new_noc AS NOC, Year, 'new' AS reason, 1 AS sign, medal FROM moved WHERE is_new
+  UNION ALL SELECT new_noc, Year, 'moved_in', 1, medal FROM moved WHERE NOT is_new AND new_noc IS DISTINCT FROM old_noc
+  UNION ALL SELECT old_noc, Year, 'moved_out', -1, medal FROM moved WHERE NOT is_new AND new_noc IS DISTINCT FROM old_noc)
+SELECT NOC, Year, reason, CAST(sum(sign) AS BIGINT) AS entries, CAST(sum(sign * medal) AS BIGINT) AS medals
+FROM parts GROUP BY NOC, Year, reason"""
+
 MEDAL_TALLY_STAR_SQL = f"""WITH {LATEST_CTE}
 SELECT l.NOC, CASE WHEN c.Year IS NOT NULL AND c.Season IS NOT NULL AND c.City IS NOT NULL THEN c.Year END AS Year,
   CAST(count(*) AS BIGINT) AS entries, CAST(sum({_MEDAL.replace('Medal', 'c.Medal')}) AS BIGINT) AS medals
@@ -570,6 +594,8 @@ QUERIES = {
     "scd2_new_versions": SCD2_NEW_VERSIONS_SQL,
     "scd2_initial": SCD2_INITIAL_SQL,
     "scd2_merge": SCD2_MERGE_SQL,
+    "scd2_merge_in_buckets": SCD2_MERGE_SQL,
+    "tally_change_reasons": TALLY_CHANGE_REASONS_SQL,
     "scd2_merge_summary": SCD2_MERGE_SUMMARY_SQL,
     "continue_keys": CONTINUE_KEYS_SQL,
     "assign_keys": ASSIGN_KEYS_SQL,

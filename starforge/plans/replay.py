@@ -8,6 +8,8 @@ after every applied batch, which also cuts the lineage between batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from starforge.operators.keys import assign_keys, max_key
 from starforge.operators.scd import LoadTimeError, scd2_merge, scd2_summary, union_parts, version_columns
 from starforge.plans.athletes import athlete_snapshot_batch
 from starforge.plans.warehouse import key_audit, run_together
-from starforge.sources.tables import read_table, write_table
+from starforge.sources.tables import latest_version_path, path_exists, prune_versions, read_table, write_table
 
 
 def batch_calendar(snapshots: DataFrame, order: list[str]) -> list:
@@ -33,11 +35,13 @@ LOG_SCHEMA = (
 
 
 def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, root: str,
-                            log: bool = False, by_time: bool = False) -> DataFrame:
+                            log: bool = False, by_time: bool = False,
+                            applied: Callable[[object, DataFrame], None] = lambda ts, dim: None) -> DataFrame:
     """Merge every batch in arrival order into ``existing``; return the final dimension.
 
     With ``by_time`` the batches are merged in the order of their as-of times instead, so
-    that only those older than ``existing`` are late.
+    that only those older than ``existing`` are late.  ``applied`` is called with the as-of
+    time of each applied batch and the dimension stored after it.
     Side tables under ``root``: ``late_batches`` (rejected batches) and
     ``conflicting_ids_NNN`` (IDs left out of batch NNN for having two different rows), and
     with ``log`` a ``batch_log`` table holding one row per batch (see :func:`replay_log`).
@@ -69,6 +73,7 @@ def replay_snapshot_batches(spark: SparkSession, snapshots: DataFrame, existing:
             )
             jobs.append(lambda: write_table(summary, f"{root}/batch_log_{i:03d}"))
         dim = run_together(jobs)[0]
+        applied(ts, dim)
         if log:
             logs.append(read_table(spark, f"{root}/batch_log_{i:03d}"))
     late_df = spark.createDataFrame(
@@ -118,3 +123,21 @@ def apply_late_batches(spark: SparkSession, snapshots: DataFrame, existing: Data
     given = history.where(~F.coalesce(by_batch, F.lit(False)))
     dim = union_parts(given, kept.select(*cols), added.select(*cols))
     return write_table(dim, published, check=key_audit("dim_athlete", ATHLETE_KEY))
+
+
+def replay_keeping_newest(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, root: str,
+                          keep: int = 2) -> tuple[DataFrame, list[str]]:
+    """Replay all batches, storing only the newest ``keep`` versions of the dimension.
+
+    Returns one row per version that this run wrote (number, batch, rows, whether it is still
+    stored), and the folders of superseded versions that earlier runs left.
+    """
+    path, written, others = f"{root}/dim_athlete", [], []
+
+    def applied(ts, dim: DataFrame) -> None:
+        written.append((ts, dim.count(), latest_version_path(spark, path)))
+        others[:] = prune_versions(spark, path, keep, (folder for *_, folder in written))
+
+    replay_snapshot_batches(spark, snapshots, existing, root, applied=applied)
+    rows = [(i, ts, n, path_exists(spark, folder)) for i, (ts, n, folder) in enumerate(written, 1)]
+    return spark.createDataFrame(rows, "version int, snapshot_ts timestamp_ntz, rows bigint, stored boolean"), others

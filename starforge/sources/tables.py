@@ -14,7 +14,7 @@ Folders start with an underscore, which Spark's file listing skips, so a plain
 tools the folder that :func:`latest_version_path` names.  :func:`export_table` writes a plain
 folder for them.  Plain Parquet folders written by other tools are read as they are.
 
-Old versions are kept; pruning them is left to the storage's retention policy.
+Old versions are kept until :func:`prune_versions` removes those that the same run wrote.
 """
 
 from __future__ import annotations
@@ -212,6 +212,25 @@ def write_table(
     return publish(df.sparkSession, [stage_table(df, path, partition_by=partition_by, check=check)])[0]
 
 
+def prune_versions(spark: SparkSession, path: str, keep: int, written: Iterable[str]) -> list[str]:
+    """Remove versions in ``written``, folders that this run published, once ``keep`` newer ones exist.
+
+    Other superseded versions belong to earlier runs; they stay, and their folders are returned.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    own = {f.rstrip("/").rsplit("/", 1)[1] for f in written}
+    others = []
+    for _, _, name in _versions(spark, path)[:-keep]:
+        folder = f"{path.rstrip('/')}/{name}"
+        if name in own:
+            fs, p = _fs(spark, folder)
+            fs.delete(p, True)
+        else:
+            others.append(folder)
+    return others
+
+
 def export_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a plain Parquet folder that any reader can open, and read it back.
 
