@@ -138,6 +138,12 @@ def _search_level(queries, vectors, links, entry, width):
         open_[q] = np.take_along_axis(all_open, order, 1) & np.isfinite(far[q])
 
 
+def _centred(rows: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The rows as seen from the middle of ``vectors``, in single precision, which then loses
+    little of the distances between them however far they lie from 0."""
+    return (rows - vectors.mean(0)).astype(np.float32)
+
+
 def usable(vector: str) -> Column:
     """Whether a vector is there, all of its components are finite numbers and not all are 0."""
     column = F.coalesce(F.col(vector), F.array())
@@ -171,7 +177,7 @@ def build_index(
         place[shuffled] = np.arange(len(distinct))
         group, distinct = place[group.reshape(-1)], distinct[shuffled]
         order = np.lexsort((ids, group))
-        sizes, links = build_graph(distinct.astype(np.float32), degree)
+        sizes, links = build_graph(_centred(distinct, distinct), degree)
         return pa.table({
             "shard": pa.array([table["shard"][0].as_py()], pa.int64()), "dim": pa.array([dim], pa.int32()),
             "ids": [ids[order].astype("<i8").tobytes()], "vectors": [distinct.astype("<f8").tobytes()],
@@ -188,7 +194,7 @@ def _search_shard(shard: dict, ids: np.ndarray, queries: np.ndarray, k: int, bre
     links = np.frombuffer(shard["links"], "<i4").reshape(sum(shard["levels"]), -1)
     members, group = np.frombuffer(shard["ids"], "<i8"), np.frombuffer(shard["group_of"], "<i4")
     first = np.searchsorted(group, np.arange(len(vectors) + 1))
-    near, far = search_graph(queries.astype(np.float32), vectors.astype(np.float32), shard["levels"], links, breadth)
+    near, far = search_graph(_centred(queries, vectors), _centred(vectors, vectors), shard["levels"], links, breadth)
     for q, query in enumerate(queries):
         places = near[q][np.isfinite(far[q])]
         exact = np.sqrt(((vectors[places] - query) ** 2).sum(1))

@@ -341,9 +341,10 @@ def test_all_members_of_a_bucket_are_compared(spark):
         assert {tuple(r) for r in components.connected_components(links).collect()} == want
 
 
-def test_vector_search_against_brute_force(spark):
+@pytest.mark.parametrize("offset", [0, 5000])
+def test_vector_search_against_brute_force(spark, offset):
     rnd = np.random.default_rng(10)
-    data = rnd.normal(size=(3000, 16)).round(3)
+    data = rnd.normal(size=(3000, 16)).round(3) + offset
     data[500:1500] = data[500]  # one vector a thousand times
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [None] + [1.0] * 15), (9004, [float("nan")] * 16), (9005, [1.0, 2.0])]
