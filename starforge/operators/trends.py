@@ -81,3 +81,30 @@ def monthly_rosters(versions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("athletes"), F.count_if("_moved").alias("moved_in"),
         F.avg("Height").alias("mean_height"), F.avg("Weight").alias("mean_weight"),
     )
+
+
+def programme_runs(entries: DataFrame) -> DataFrame:
+    """Unbroken runs of editions in which each event was held, with the athletes of each run.
+
+    Each season has its own sequence of editions.  ``missed`` counts those between a run and the
+    one before it.  Needs ID, Sport, Event, Season and Year only, reads entries in which all five
+    are given, and repeated entries do not matter.
+    """
+    event = ["Sport", "Event", "Season"]
+    took_part = entries.select(*event, "Year", "ID").dropna().distinct()
+    held = took_part.select(*event, "Year").distinct()
+    editions = held.select("Season", "Year").distinct().withColumn(
+        "_n", F.row_number().over(Window.partitionBy("Season").orderBy("Year"))
+    )
+    # within a run, the edition's number and the event's own count grow together
+    in_order = Window.partitionBy(*event).orderBy("_n")
+    numbered = held.join(editions, ["Season", "Year"]).withColumn("_run", F.col("_n") - F.row_number().over(in_order))
+    runs = took_part.join(numbered, [*event, "Year"]).groupBy(*event, "_run").agg(
+        F.min("Year").alias("first_year"), F.max("Year").alias("last_year"),
+        F.min("_n").alias("_from"), F.max("_n").alias("_to"), F.count_distinct("ID").alias("athletes"),
+    )
+    previous = F.lag("_to").over(Window.partitionBy(*event).orderBy("_from"))
+    return runs.select(
+        *event, "first_year", "last_year", (F.col("_to") - F.col("_from") + 1).cast("long").alias("editions"),
+        (F.col("_from") - previous - 1).cast("long").alias("missed"), "athletes",
+    )

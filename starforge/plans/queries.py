@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge import config as C
 from starforge.functions.scalars import ts_literal
-from starforge.operators import audit, cleanse, keys, reconcile, reports, scd, trends
+from starforge.operators import audit, cleanse, identity, keys, reconcile, reports, scd, trends
 from starforge.plans import athletes, daily, fact_years, release, warehouse
 from starforge.plans.history import History
 from starforge.session import work_dir
@@ -636,3 +636,14 @@ def scd2_merge_in_buckets(spark: SparkSession, data_dir: str, snapshot_ts=SNAPSH
     store.begin(versions(spark, data_dir))
     store.merge(_snapshot(spark, data_dir, snapshot_ts).rows, snapshot_ts)
     return store.read()
+
+
+def event_programme_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each event was on the programme: its unbroken runs of editions and the gaps between them."""
+    return trends.programme_runs(entries(spark, data_dir))
+
+
+def merge_duplicate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes registered under several IDs, with a common person ID."""
+    distinct = cleanse.drop_null_keys(cleanse.dedupe_rows(entries(spark, data_dir), C.ENTRY_COLUMNS), ["ID"])
+    return identity.merge_duplicate_ids(cleanse.lenient_ints(distinct, C.BODY_COLUMNS))

@@ -20,7 +20,7 @@ AS_OF = "TIMESTAMP '2023-07-01 00:00:00'"
 _ENTRY_COLS = ", ".join(ENTRY_COLUMNS)
 
 
-def _lenient(c: str) -> str:
+def lenient(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match(trim(CAST({c} AS VARCHAR)), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
         f"THEN TRY_CAST(trunc(TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DOUBLE)) AS INTEGER) END"
@@ -34,8 +34,8 @@ _MEDAL = "CASE WHEN Medal IS NOT NULL AND Medal <> 'NA' THEN 1 ELSE 0 END"
 PREPARED_CTE = f"""
 deduped AS (SELECT DISTINCT {_ENTRY_COLS} FROM athlete_entries),
 prepared AS (
-  SELECT ID, Name, Sex, {_lenient('Age')} AS Age, {_lenient('Height')} AS Height,
-         {_lenient('Weight')} AS Weight, Team, upper(NOC) AS NOC, Year, Season, City, Sport, Event,
+  SELECT ID, Name, Sex, {lenient('Age')} AS Age, {lenient('Height')} AS Height,
+         {lenient('Weight')} AS Weight, Team, upper(NOC) AS NOC, Year, Season, City, Sport, Event,
          coalesce(Medal, 'NA') AS Medal
   FROM deduped WHERE ID IS NOT NULL),
 means AS (
@@ -67,8 +67,8 @@ UPPER_CODES_SQL = "SELECT * REPLACE (upper(NOC) AS NOC) FROM athlete_entries"
 FILL_CONSTANTS_SQL = "SELECT * REPLACE (coalesce(Medal, 'NA') AS Medal) FROM athlete_entries"
 
 LENIENT_INT_SQL = (
-    f"SELECT * REPLACE ({_lenient('Age')} AS Age, {_lenient('Height')} AS Height, "
-    f"{_lenient('Weight')} AS Weight) FROM athlete_entries"
+    f"SELECT * REPLACE ({lenient('Age')} AS Age, {lenient('Height')} AS Height, "
+    f"{lenient('Weight')} AS Weight) FROM athlete_entries"
 )
 
 COLUMN_MEANS_SQL = f"WITH {PREPARED_CTE} SELECT * FROM means"
@@ -179,7 +179,7 @@ FROM firsts WHERE load_date > first_load"""
 def _profile_column(c: str) -> str:
     na = "0" if c in ("ID", "Year") else f"count(*) FILTER (WHERE {c} = 'NA')"
     unparseable = (
-        f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_lenient(c)}) IS NULL)" if c in ("Age", "Height", "Weight") else "0"
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({lenient(c)}) IS NULL)" if c in ("Age", "Height", "Weight") else "0"
     )
     not_upper = "count(*) FILTER (WHERE NOC IS NOT NULL AND upper(NOC) <> NOC)" if c == "NOC" else "0"
     return (
@@ -195,9 +195,9 @@ ENTRY_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_column(c) for c in ENT
 QUARANTINE_INVALID_ENTRIES_SQL = f"""
 SELECT * FROM (
   SELECT *, list_filter([
-      CASE WHEN (Age IS NOT NULL AND Age <> 'NA' AND ({_lenient('Age')}) IS NULL)
-             OR (Height IS NOT NULL AND Height <> 'NA' AND ({_lenient('Height')}) IS NULL)
-             OR (Weight IS NOT NULL AND Weight <> 'NA' AND ({_lenient('Weight')}) IS NULL) THEN 'bad_number' END,
+      CASE WHEN (Age IS NOT NULL AND Age <> 'NA' AND ({lenient('Age')}) IS NULL)
+             OR (Height IS NOT NULL AND Height <> 'NA' AND ({lenient('Height')}) IS NULL)
+             OR (Weight IS NOT NULL AND Weight <> 'NA' AND ({lenient('Weight')}) IS NULL) THEN 'bad_number' END,
       CASE WHEN Sex IS NOT NULL AND upper(Sex) NOT IN ('M', 'F') THEN 'bad_sex' END,
       CASE WHEN Year IS NULL OR Season IS NULL OR City IS NULL THEN 'edition_null' END,
       CASE WHEN Sport IS NULL OR Event IS NULL THEN 'event_null' END,
@@ -550,6 +550,24 @@ SELECT ID, 'results_only', [], entries FROM usage WHERE ID NOT IN (SELECT ID FRO
 UNION ALL
 SELECT DISTINCT ID, 'master_only', [], 0 FROM master WHERE ID NOT IN (SELECT ID FROM usage)"""
 
+EVENT_PROGRAMME_HISTORY_SQL = """WITH held AS (
+  SELECT DISTINCT Sport, Event, Season, Year FROM athlete_entries
+  WHERE ID IS NOT NULL AND Sport IS NOT NULL AND Event IS NOT NULL AND Season IS NOT NULL AND Year IS NOT NULL),
+editions AS (
+  SELECT Season, Year, row_number() OVER (PARTITION BY Season ORDER BY Year) AS n
+  FROM (SELECT DISTINCT Season, Year FROM held)),
+numbered AS (
+  SELECT h.*, n, n - row_number() OVER (PARTITION BY Sport, Event, h.Season ORDER BY n) AS run
+  FROM held h JOIN editions e ON h.Season = e.Season AND h.Year = e.Year),
+runs AS (
+  SELECT Sport, Event, Season, min(Year) AS first_year, max(Year) AS last_year, count(*) AS editions,
+    min(n) AS n_from, max(n) AS n_to FROM numbered GROUP BY Sport, Event, Season, run)
+SELECT Sport, Event, Season, first_year, last_year, editions,
+  n_from - lag(n_to) OVER (PARTITION BY Sport, Event, Season ORDER BY n_from) - 1 AS missed,
+  (SELECT count(DISTINCT ID) FROM athlete_entries a WHERE a.Sport = r.Sport AND a.Event = r.Event
+     AND a.Season = r.Season AND a.Year BETWEEN first_year AND last_year) AS athletes
+FROM runs r"""
+
 QUERIES = {
     "dedupe_rows": DEDUPE_ROWS_SQL,
     "drop_null_keys": DROP_NULL_KEYS_SQL,
@@ -619,4 +637,5 @@ QUERIES = {
     "athlete_return_cohorts": ATHLETE_RETURN_COHORTS_SQL,
     "entry_grain_conflicts": ENTRY_GRAIN_CONFLICTS_SQL,
     "reconcile_athlete_sources": RECONCILE_ATHLETE_SOURCES_SQL,
+    "event_programme_history": EVENT_PROGRAMME_HISTORY_SQL,
 }

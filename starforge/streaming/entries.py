@@ -50,10 +50,10 @@ class EntryStreamLayout:
         return f"{self.root.rstrip('/')}/_checkpoint"
 
 
-def _tally_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest tally of an earlier micro-batch, found by folder name without reading others."""
+def stored_before(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame | None:
+    """The newest result of a micro-batch, or of one before ``batch_id``, found by folder name without reading others."""
     stored = [int(name.split("=")[1]) for name, _ in folder_contents(spark, path) if name.startswith(f"{BATCH}=")]
-    earlier = [b for b in stored if b < batch_id]
+    earlier = [b for b in stored if batch_id is None or b < batch_id]
     return spark.read.parquet(f"{path}/{BATCH}={max(earlier)}") if earlier else None
 
 
@@ -98,7 +98,7 @@ def process_entry_batch(layout: EntryStreamLayout, columns: list[str] = ENTRY_CO
         target = f"{layout.distinct_entries}/{BATCH}={batch_id}"
         new_in_batch(touched, columns).write.mode("overwrite").parquet(target)
         stored_new = spark.read.parquet(target)
-        previous = _tally_before(spark, layout.tally, batch_id)
+        previous = stored_before(spark, layout.tally, batch_id)
         tally = add_tallies(previous, tally_increment(stored_new))
         tally.write.mode("overwrite").parquet(f"{layout.tally}/{BATCH}={batch_id}")
 
