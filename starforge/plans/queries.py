@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge import config as C
 from starforge.functions.scalars import ts_literal
 from starforge.operators import audit, cleanse, identity, keys, reconcile, reports, scd, trends
-from starforge.plans import athletes, daily, fact_years, release, warehouse
+from starforge.plans import athletes, daily, fact_years, release, trace, warehouse
 from starforge.plans.history import History
 from starforge.session import work_dir
 from starforge.sources.csv_lines import csv_line_rejects, read_csv_lines
@@ -647,3 +647,10 @@ def merge_duplicate_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Athletes registered under several IDs, with a common person ID."""
     distinct = cleanse.drop_null_keys(cleanse.dedupe_rows(entries(spark, data_dir), C.ENTRY_COLUMNS), ["ID"])
     return identity.merge_duplicate_ids(cleanse.lenient_ints(distinct, C.BODY_COLUMNS))
+
+
+def trace_delivered_lines(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -> DataFrame:
+    """Every delivered line with the fact row it became in a whole load, or why it became none."""
+    lines, root = entry_lines(spark, data_dir), work_dir(spark, "traced-load")
+    warehouse.run_warehouse_load(spark, lines, root, load_ts, prior_dimensions(spark, data_dir))
+    return trace.trace_lines(lines, *[warehouse.gold_table(spark, root, d) for d in warehouse.DIMENSIONS])
