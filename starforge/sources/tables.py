@@ -7,7 +7,9 @@ So readers see either the old or the new table, never a half-written one; a fail
 write leaves the table as it was; two writers never touch each other's files; and a job may
 read a table and write its successor to the same path in one plan.
 
-Several tables can be staged first and then published together with :func:`publish`.
+Several tables of one folder can be staged first and then published together with
+:func:`publish`: their versions count once a release record beside them exists, which is written
+last, so a stop at any point leaves all of them old or all of them new.
 
 Folders start with an underscore, which Spark's file listing skips, so a plain
 ``spark.read.parquet(path)`` never mixes versions; use :func:`read_table`, or hand other
@@ -28,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 PUBLISHED = "_PUBLISHED"
-_VERSION = re.compile(r"^_v(\d{6,})(?:_[0-9a-f]+)?$")
+RELEASE = "_release_"
+_VERSION = re.compile(r"^_v(\d{6,})(?:_([0-9a-f]+))?$")
 
 
 class EmptyInputError(ValueError):
@@ -63,10 +66,10 @@ def _versions(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    jvm, out = spark.sparkContext._jvm, []
+    path_of, out = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), PUBLISHED)):
+        if m and (fs.exists(path_of(status.getPath(), PUBLISHED)) or fs.exists(path_of(p.getParent(), f"{RELEASE}{m.group(2)}"))):
             out.append((int(m.group(1)), int(status.getModificationTime()), status.getPath().getName()))
     return sorted(out)
 
@@ -134,7 +137,6 @@ def stage_table(
     write removes its own staging folder and nothing else.
     """
     spark = df.sparkSession
-    fs, _ = _fs(spark, path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     folder = f"{parent}/_staging_{name}_{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
@@ -149,7 +151,6 @@ def stage_table(
         data = _read_written(spark, folder, staged)
         if check is not None:
             check(data)
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{PUBLISHED}"), False).close()
     except BaseException:
         discard(spark, [staged])
         raise
@@ -185,16 +186,27 @@ def _move(spark: SparkSession, folder: str, path: str, version: str) -> str:
     return target
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def publish(spark: SparkSession, staged: list[Staged]) -> list[DataFrame]:
     """Make each staged table the newest version of its path and return them read back.
 
-    Everything is written and checked by now; each table changes with one rename.
+    Everything is written and checked by now.  One table changes with the rename of its folder,
+    several change with the record of their release.
     """
-    versions = []
-    for s in staged:
-        number = max((v[0] for v in _versions(spark, s.path)), default=0) + 1
-        versions.append(f"_v{number:06d}_{uuid.uuid4().hex[:12]}")
-    targets = [_move(spark, s.folder, s.path, version) for s, version in zip(staged, versions)]
+    parents = {s.path.rsplit("/", 1)[0] for s in staged}
+    if len(parents) > 1:
+        raise ValueError(f"tables published together must lie in one folder, not in {sorted(parents)}")
+    release = uuid.uuid4().hex[:12]
+    numbers = [max((v[0] for v in _versions(spark, s.path)), default=0) + 1 for s in staged]
+    if len(staged) == 1:
+        _mark(spark, f"{staged[0].folder}/{PUBLISHED}")
+    targets = [_move(spark, s.folder, s.path, f"_v{number:06d}_{release}") for s, number in zip(staged, numbers)]
+    if len(staged) > 1:
+        _mark(spark, f"{parents.pop()}/{RELEASE}{release}")
     return [_read_written(spark, target, s) for target, s in zip(targets, staged)]
 
 

@@ -7,6 +7,7 @@ import pytest
 from fixtures import DIRTY_CSV, T1, T2, lines_frame
 from starforge.operators.scd import LoadTimeError
 from starforge.plans import stages, warehouse
+from starforge.sources import tables
 from starforge.sources.csv_files import read_csv
 from starforge.sources.tables import (
     export_table, latest_version_path, publish, read_if_exists, read_table, stage_table, write_table,
@@ -81,6 +82,33 @@ def test_gold_changes_as_one_or_not_at_all(spark, scratch, monkeypatch):
     assert _gold(spark, layout) == before
 
 
+def test_tables_published_together_survive_a_stop_between_any_two_steps(spark, scratch, monkeypatch):
+    paths = [f"{scratch}/gold/{n}" for n in "abc"]
+    sizes = lambda: [None if t is None else t.count() for t in (read_if_exists(spark, p) for p in paths)]
+    steps = {name: getattr(tables, name) for name in ("_move", "_mark")}
+    stage = lambda rows: [stage_table(spark.range(rows), p) for p in paths]
+    for rows, before in ((3, [None] * 3), (5, [3] * 3)):
+        for stop_at in range(4):  # three renames and the record
+            left = [stop_at]
+
+            def step(name, *args):
+                if not left[0]:
+                    raise KeyboardInterrupt
+                left[0] -= 1
+                return steps[name](*args)
+
+            for name in steps:
+                monkeypatch.setattr(tables, name, lambda *args, name=name: step(name, *args))
+            with pytest.raises(KeyboardInterrupt):
+                publish(spark, stage(rows + 1))
+            assert sizes() == before
+        monkeypatch.undo()
+        publish(spark, stage(rows))
+        assert sizes() == [rows] * 3
+    with pytest.raises(ValueError, match="one folder"):
+        publish(spark, [stage_table(spark.range(1), p) for p in (paths[0], f"{scratch}/silver/a")])
+
+
 def test_csv_with_many_more_columns_and_rows_of_empty_fields(spark, scratch):
     more = [f"x{i}" for i in range(40)]
     with open(f"{scratch}/wide.csv", "w") as f:
