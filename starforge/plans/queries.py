@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge import config as C
 from starforge.functions.scalars import ts_literal
-from starforge.operators import audit, cleanse, identity, keys, reconcile, reports, scd, trends
+from starforge.operators import audit, cleanse, estimates, identity, keys, reconcile, reports, scd, trends
 from starforge.plans import athletes, daily, fact_years, release, trace, warehouse
 from starforge.plans.history import History
 from starforge.session import work_dir
@@ -654,3 +654,8 @@ def trace_delivered_lines(spark: SparkSession, data_dir: str, load_ts=LOAD_TS) -
     lines, root = entry_lines(spark, data_dir), work_dir(spark, "traced-load")
     warehouse.run_warehouse_load(spark, lines, root, load_ts, prior_dimensions(spark, data_dir))
     return trace.trace_lines(lines, *[warehouse.gold_table(spark, root, d) for d in warehouse.DIMENSIONS])
+
+
+def estimate_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed entries with missing ages, heights and weights estimated for each athlete."""
+    return estimates.estimate_measures(athletes.prepared_entries(entries(spark, data_dir)))
