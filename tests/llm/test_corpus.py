@@ -13,11 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    components, mixing, near_copies, packing, page_text, personal_data, quality_model, quality_rules, secret_scan, token_counts,
+    mixing, near_copies, packing, page_text, personal_data, quality_model, quality_rules, secret_scan, token_counts,
     vectors,
 )
 from starforge.llm.spans import cut_spans, find_spans, running, spans_text
 from starforge.llm.tokens import Encoder, default_tokenizer
+from starforge.operators import components
 
 DOC = "doc_id long, text string, source string, known string, secrets string, n int"
 
