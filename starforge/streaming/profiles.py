@@ -1,9 +1,9 @@
 """A change feed of athlete profiles, kept while deliveries stream in.
 
-The stream keeps a small state per athlete: the latest profile, and the one before the delivery
-at hand.  A micro-batch emits a row only for athletes whose latest profile it changes, so its
-work follows its own size.  Each micro-batch writes its own ``batch_id=N`` folder, from its
-input and the state alone, so one that is replayed after a stop writes the same rows again.
+Each micro-batch is first reduced to the greatest entry of each athlete and delivery, and then
+compared with where the feed stood before it, which is one row per athlete.  It writes its own
+``batch_id=N`` folder: the changes, and where every athlete stands now.  That follows from its
+input and the folder before it alone, so one that is replayed after a stop writes the same rows again.
 
 A delivery counts as a whole also when its files reach several micro-batches: the later one then
 restates the athlete's row, as ``none`` where no change is left, and readers take the newest.
@@ -11,70 +11,49 @@ restates the athlete's row, as ``none`` where no change is left, and readers tak
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from starforge.config import BODY_COLUMNS, LATEST_PROFILE_ORDER, LOAD_DATE, PROFILE_COLUMNS
+from starforge.functions.scalars import differs
 from starforge.operators.cleanse import drop_null_keys, lenient_ints, upper_codes
-from starforge.streaming.entries import BATCH
-
-ENTRY = (
-    "Year int, Season string, Name string, Sex string, Age int, Height int, Weight int, Team string, NOC string"
-)
-ARRIVED = "ID bigint, delivery string, entry string"
-STATE = "delivery string, before string, latest string"
-
-
-def _profile(entry: str) -> list:
-    values = json.loads(entry)
-    return [values.get(c) for c in PROFILE_COLUMNS]
-
-
-def _later(a: str | None, b: str) -> str:
-    """The greater of two entries in the order of latest profiles, nulls lowest."""
-    if a is None or a == b:
-        return b
-    ranks = [[(v.get(c) is not None, v.get(c)) for c in LATEST_PROFILE_ORDER] for v in (json.loads(a), json.loads(b))]
-    return a if ranks[0] > ranks[1] else b
-
-
-def _greatest(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One entry per athlete and delivery of each batch of rows, so that an athlete with very many
-    entries is reduced before the shuffle."""
-    for frame in frames:
-        best: dict[tuple, str] = {}
-        for athlete, delivery, entry in zip(frame["ID"], frame["delivery"], frame["entry"]):
-            best[athlete, delivery] = _later(best.get((athlete, delivery)), entry)
-        yield pd.DataFrame([(*k, e) for k, e in best.items()], columns=["ID", "delivery", "entry"])
-
-
-def _follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the arrived entries change about one athlete."""
-    delivery, before, latest = state.get if state.exists else (None, None, None)
-    arrived: dict[str, str] = {}
-    for frame in frames:
-        for d, entry in zip(frame["delivery"], frame["entry"]):
-            arrived[d] = _later(arrived.get(d), entry)
-    changes = []
-    for d in sorted(arrived):
-        again = delivery is not None and d <= delivery
-        if not again:
-            delivery, before = d, latest
-        greatest = _later(latest, arrived[d])
-        if again and greatest == latest:
-            continue
-        latest = greatest
-        change = "first" if before is None else "changed" if _profile(before) != _profile(latest) else "none"
-        if again or change != "none":
-            changes.append((key[0], delivery, latest, change))
-    state.update((delivery, before, latest))
-    yield pd.DataFrame(changes, columns=["ID", "delivery", "entry", "change"])
+from starforge.streaming.entries import BATCH, stored_before
+
+VALUES = [c for c in PROFILE_COLUMNS if c != "ID"]
+
+
+def greatest_entries(entries: DataFrame) -> DataFrame:
+    """The greatest entry of each athlete and delivery, in the order of latest profiles."""
+    clean = lenient_ints(upper_codes(drop_null_keys(entries, ["ID"]), ["NOC"]), BODY_COLUMNS)
+    return clean.groupBy("ID", LOAD_DATE).agg(F.max(F.struct(*LATEST_PROFILE_ORDER)).alias("latest"))
+
+
+def follow_profiles(arrived: DataFrame, known: DataFrame | None) -> DataFrame:
+    """What the greatest entries that arrived change about each athlete.
+
+    ``known`` is where the athletes stood: their newest delivery, the greatest entry up to it
+    (``latest``) and up to the delivery before it (``before``).  Returns the same per delivery, with
+    ``change``, whether the row belongs to the feed, and whether it is the athlete's newest.
+    """
+    entry = arrived.schema["latest"].dataType
+    rows = arrived.select("ID", LOAD_DATE, "latest", F.lit(None).cast(entry).alias("before"), F.lit(False).alias("_known"))
+    if known is not None:
+        rows = rows.unionByName(known.select("ID", LOAD_DATE, "latest", "before", F.lit(True).alias("_known")))
+    athlete, in_order = Window.partitionBy("ID"), Window.partitionBy("ID").orderBy(LOAD_DATE)
+    stood_at = F.max(F.when(F.col("_known"), F.col(LOAD_DATE))).over(athlete)
+    deliveries = rows.withColumn(LOAD_DATE, F.greatest(LOAD_DATE, stood_at)).groupBy("ID", LOAD_DATE).agg(
+        F.max("latest").alias("latest"), F.max("before").alias("before"),
+        F.max(F.when(F.col("_known"), F.col("latest"))).alias("_stood"),
+    )
+    so_far = deliveries.withColumn("latest", F.max("latest").over(in_order))
+    again = F.col("_stood").isNotNull()
+    steps = so_far.withColumn("before", F.when(again, F.col("before")).otherwise(F.lag("latest").over(in_order)))
+    profile = lambda name: F.struct(*[F.col(f"{name}.{c}") for c in VALUES])
+    change = F.when(F.col("before").isNull(), "first").when(differs(profile("before"), profile("latest")), "changed")
+    steps = steps.withColumns({"change": change.otherwise("none"), "newest": F.lead(LOAD_DATE).over(in_order).isNull()})
+    in_feed = F.when(again, differs(F.col("latest"), F.col("_stood"))).otherwise(F.col("change") != "none")
+    return steps.select("ID", LOAD_DATE, "latest", "before", "change", in_feed.alias("in_feed"), "newest")
 
 
 def start_profile_stream(
@@ -88,29 +67,20 @@ def start_profile_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing)
-    when = stream.schema[LOAD_DATE].dataType
-    entries = lenient_ints(upper_codes(drop_null_keys(stream, ["ID"]), ["NOC"]), BODY_COLUMNS).select(
-        "ID", F.col(LOAD_DATE).cast("string").alias("delivery"), F.to_json(F.struct(*LATEST_PROFILE_ORDER)).alias("entry")
-    )
-    changes = entries.mapInPandas(_greatest, ARRIVED).groupBy("ID").applyInPandasWithState(
-        _follow, f"{ARRIVED}, change string", STATE, "update", "NoTimeout"
-    )
+    path = f"{root}/changes"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_e", F.from_json("entry", ENTRY))
-        rows.select(
-            "ID", *[f"_e.{c}" for c in PROFILE_COLUMNS if c != "ID"], F.col("delivery").cast(when).alias(LOAD_DATE), "change"
-        ).write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
+        before = stored_before(batch.sparkSession, path, batch_id)
+        steps = follow_profiles(greatest_entries(batch), None if before is None else before.where("newest"))
+        steps.where("in_feed OR newest").write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(store)
+    writer = reader.parquet(landing).writeStream.foreachBatch(store)
     return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
 
 
 def profile_changes(spark: SparkSession, root: str) -> DataFrame:
     """The feed so far: one row per athlete and delivery that brought a first or a changed profile."""
-    feed = spark.read.parquet(f"{root}/changes")
-    values = [c for c in feed.columns if c not in ("ID", LOAD_DATE, BATCH)]
-    newest = feed.groupBy("ID", LOAD_DATE).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-    rows = newest.select("ID", *[f"_v.{c}" for c in values], LOAD_DATE)
+    feed = spark.read.parquet(f"{root}/changes").where("in_feed")
+    newest = feed.groupBy("ID", LOAD_DATE).agg(F.max_by(F.struct("latest", "change"), BATCH).alias("_v"))
+    rows = newest.select("ID", *[f"_v.latest.{c}" for c in VALUES], LOAD_DATE, "_v.change")
     return rows.where(F.col("change") != "none").select(*PROFILE_COLUMNS, LOAD_DATE, "change")

@@ -60,3 +60,14 @@ def test_fills_follow_the_deliveries(spark, scratch, stops):
     ]
     weights = current_fills(spark, scratch + "/out").where("column_name = 'Weight'").orderBy("load_date").collect()
     assert [tuple(r)[2:] for r in weights][-1] == (0, 7, None, None, 0)
+
+
+def test_late_deliveries_of_one_micro_batch_restate_a_profile_once(spark, scratch):
+    out = [scratch + "/in", ENTRY_SCHEMA, scratch + "/out"]
+    for arrival in ([(DAYS[2], 2000, "20")], [(DAYS[0], 2004, "24"), (DAYS[1], 2008, "28"), (DAYS[3], 2008, "28")]):
+        rows = [entry(1, year, age) + (day,) for day, year, age in arrival]
+        spark.createDataFrame(rows, ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(out[0])
+        start_profile_stream(spark, *out).awaitTermination()
+    assert [(r.load_date, r.Age, r.change) for r in profile_changes(spark, out[2]).collect()] == [(DAYS[2], 28, "first")]
+    stored = spark.read.parquet(f"{out[2]}/changes").where("batch_id = 1 AND in_feed")
+    assert [r.load_date for r in stored.collect()] == [DAYS[2]]
