@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.config import CURRENT_FLAG, DATE_INSERT, VALID_FROM, VALID_TO, DimensionSpec
-from starforge.functions.scalars import any_differs, ts_literal
+from starforge.functions.scalars import any_differs, differs, ts_literal
 from starforge.operators.keys import assign_keys, max_key
 from starforge.session import checkpoint_root
 
 
+# Up to so many changed keys, some 100 MB in memory, are sent to the current versions instead of
+# shuffling these whole.
+FEW_KEYS = 2_000_000
+
+
 class LoadTimeError(ValueError):
     """Raised when a load time precedes versions already in the dimension."""
 
@@ -190,22 +195,22 @@ def check_load_time(existing: DataFrame, spec: DimensionSpec, load_ts) -> int:
 def decide_changes(snapshot: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The snapshot's attributes with ``has_current`` and ``changed`` for each of its keys.
 
-    The current versions of a key are reduced to the smallest and the largest of their
-    tracked values; all of them equal the snapshot exactly when these two do.  A repeated
-    key fails the job instead of opening several versions.
+    Of the current versions only keys and tracked values are shuffled, once each, and those of
+    keys that the snapshot lacks end at the join.  A repeated key fails the job instead of
+    opening several versions.
     """
     keys = spec.natural_keys
     others = [c for c in spec.attributes if c not in keys]
     repeated = F.raise_error(F.lit("snapshot holds more than one row for a natural key")).cast("boolean")
     rows = snapshot.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_new"), F.count(F.lit(1)).alias("_n"))
     rows = rows.filter(F.when(F.col("_n") > 1, repeated).otherwise(F.lit(True))).select(*keys, "_new.*")
-    tracked = F.struct(*spec.tracked)
-    state = current.groupBy(*keys).agg(F.min(tracked).alias("_lo"), F.max(tracked).alias("_hi"))
-    has_current = F.col("_lo").isNotNull()
-    changed = has_current & any_differs([(F.col("_lo"), tracked), (F.col("_hi"), tracked)])
-    return rows.join(state, keys, "left").select(
-        *spec.attributes, has_current.alias("has_current"), changed.alias("changed")
+    versions = current.select(*keys, F.struct(*spec.tracked).alias("_now"))
+    has_current = F.col("_now").isNotNull()
+    state = rows.join(versions, keys, "left").groupBy(*keys).agg(
+        F.max(F.struct(*others)).alias("_new"), F.bool_or(has_current).alias("has_current"),
+        F.bool_or(has_current & differs(F.col("_now"), F.struct(*spec.tracked))).alias("changed"),
     )
+    return state.select(*keys, "_new.*", "has_current", "changed").select(*spec.attributes, "has_current", "changed")
 
 
 def scd2_merge(
@@ -230,6 +235,8 @@ def scd2_merge(
     checkpoint_root(existing.sparkSession)
     decided = decide_changes(snapshot, cur, spec).checkpoint()
     to_close = decided.filter("changed").select(*keys, F.lit(True).alias("_close"))
+    if to_close.count() <= FEW_KEYS:
+        to_close = F.broadcast(to_close)
     closing = F.coalesce(F.col("_close"), F.lit(False))
     current_out = cur.join(to_close, keys, "left").withColumns(
         {

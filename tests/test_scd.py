@@ -157,3 +157,19 @@ def test_merge_refuses_repeated_snapshot_key(spark):
     repeated = snap(spark, [(1, "Ada", 61, "N"), (1, "Ada", 62, "N")])
     with pytest.raises(Exception, match="more than one row"):
         scd.scd2_merge(dim, repeated, SPEC, T2).dimension.collect()
+
+
+def test_closing_few_versions_does_not_shuffle_the_dimension(spark, monkeypatch):
+    dim = load_sequence(spark, FIXTURE_BATCHES[:1])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged, plans = [], []
+        for few in (scd.FEW_KEYS, 0):
+            monkeypatch.setattr(scd, "FEW_KEYS", few)
+            merged.append(scd.scd2_merge(dim, snap(spark, FIXTURE_BATCHES[1][1]), SPEC, T2).dimension)
+            plans.append(merged[-1]._jdf.queryExecution().executedPlan().toString())
+        assert ["SortMergeJoin" in p for p in plans] == [False, True]
+        assert rows_of(merged[0]) == rows_of(merged[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
