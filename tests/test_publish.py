@@ -132,3 +132,10 @@ def test_csv_folder_with_two_column_orders(spark, scratch):
         f.write("78,No,F,22,160,50,Northland,NOR,2008,Summer,Alpha,Swimming,200m,Gold\n")
     with pytest.raises(Exception, match="no header"):
         stages.ingest_bronze(spark, src, f"{scratch}/other")
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    path = f"{scratch}/t"
+    write_table(spark.range(3), path)
+    files = [f for f in os.listdir(latest_version_path(spark, path)) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
