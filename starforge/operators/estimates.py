@@ -21,7 +21,8 @@ def estimate_measures(entries: DataFrame) -> DataFrame:
     of their sex, then of all.  Estimates stay between the smallest and largest recorded value; a
     column without recorded values stays null.  ``entries`` are cleansed, with gaps as null.
 
-    An athlete's records travel as one short array, with one element per edition.
+    An athlete's records travel as one short array, with one element per edition, and only to
+    entries with a gap; the others are passed on as they are.
     """
     checkpoint_root(entries.sparkSession)
     entries = entries.checkpoint()
@@ -32,7 +33,8 @@ def estimate_measures(entries: DataFrame) -> DataFrame:
     limits = [f(c).alias(f"{c}_{name}") for c in BODY_COLUMNS for name, f in (("min", F.min), ("max", F.max))]
     overall = entries.agg(F.struct(*means, *limits).alias("all")).scalar()
 
-    known = entries.join(own, "ID", "left")
+    has_gap = F.array_contains(F.array(*[F.col(c).isNull() for c in BODY_COLUMNS]), True)
+    known = entries.where(has_gap).join(own, "ID", "left")
     for i, group in enumerate(GROUPS):
         known = known.join(entries.groupBy(*group).agg(F.struct(*means).alias(f"_group{i}")), group, "left")
 
@@ -48,6 +50,6 @@ def estimate_measures(entries: DataFrame) -> DataFrame:
         return F.coalesce(F.col(column), round_half_up_int(inside))
 
     gaps = F.array_compact(F.array(*[F.when(F.col(c).isNull() & overall[c].isNotNull(), F.lit(c)) for c in BODY_COLUMNS]))
-    return known.withColumn("estimated", gaps).withColumns({c: estimate(c) for c in BODY_COLUMNS}).select(
-        *entries.columns, "estimated"
-    )
+    filled = known.withColumn("estimated", gaps).withColumns({c: estimate(c) for c in BODY_COLUMNS})
+    complete = entries.where(~has_gap).withColumn("estimated", F.array().cast("array<string>"))
+    return complete.unionByName(filled.select(*complete.columns))

@@ -46,3 +46,11 @@ def test_error_on_hidden_values(spark, data_root, column):
         F.avg(F.abs(F.col(column) - F.col("truth"))), F.avg(F.abs(F.col("truth") - mean)), F.count("truth")
     ).first()
     assert got[2] > 50 and got[0] <= got[1] / 2, got
+
+
+def test_only_entries_with_gaps_meet_the_records_of_their_athletes(spark):
+    rows = [(1, "F", 20, 170, 60, 2000, "Swim"), (1, "F", None, 170, 60, 2004, "Swim")]
+    got = estimate_measures(spark.createDataFrame(rows, COLUMNS))
+    branches = got._jdf.queryExecution().optimizedPlan().children()
+    assert ["Join" in branches.apply(i).toString() for i in range(branches.size())] == [False, True]
+    assert sorted((r.Year, r.Age, r.estimated) for r in got.collect()) == [(2000, 20, []), (2004, 20, ["Age"])]
