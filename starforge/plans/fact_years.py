@@ -34,9 +34,10 @@ def refresh_fact_years(store: Releases, fact: DataFrame, load_ts) -> list[str]:
     A year whose rows are the same as before, repetitions included, keeps its files and load
     stamps.  The others are written anew and take the place of the old ones together, once all
     are ready.  The few rows of :func:`year_prints` are kept with the fact, so the stored fact
-    is never read.
+    is never read.  The new fact is computed once, into a folder that goes at the end.
     """
-    known = store.tables()
+    known, draft = store.tables(), store.write(fact, FACT)
+    fact = store.written(draft)
     old = {r[PART]: tuple(r) for r in store.read(PRINTS).collect()} if PRINTS in known else {}
     prints = store.write(year_prints(fact).coalesce(1), PRINTS)
     new = {r[PART]: tuple(r) for r in store.written(prints).collect()}
@@ -51,4 +52,5 @@ def refresh_fact_years(store: Releases, fact: DataFrame, load_ts) -> list[str]:
         place.update({p: f"{folder}/{PART}={p}" for p in changed})
     if new != old:
         store.publish({FACT: [place[p] for p in sorted(place)], PRINTS: [prints]})
+    store.drop(draft)
     return changed

@@ -82,6 +82,14 @@ class Releases:
         if not fs.rename(draft, target):
             raise OSError(f"cannot publish {target}")
 
+    def drop(self, name: str) -> None:
+        """Remove a folder that this run wrote and no release names."""
+        if name not in self._written:
+            raise ValueError(f"{name} was not written by this run")
+        fs, path = self._path(name)
+        fs.delete(path, True)
+        del self._written[name]
+
     def prune(self, keep: int = 1) -> list[str]:
         """Remove folders that this run wrote and none of the newest ``keep`` releases names.
 
@@ -94,8 +102,6 @@ class Releases:
         tables = {t for r in records for t in self._load(r)}
         stored = {f"{t}/{n}" for t in tables for n, is_dir in folder_contents(self.spark, f"{self.root}/{t}") if is_dir}
         for name in [n for n in self._written if n not in named]:
-            fs, path = self._path(name)
-            fs.delete(path, True)
-            del self._written[name]
+            self.drop(name)
             stored.discard(name)
         return sorted(stored - named)

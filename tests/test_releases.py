@@ -55,6 +55,21 @@ def test_only_changed_years_of_the_fact_are_replaced(spark, scratch):
     assert got == sorted([(1, "Gold", 2000, 3), (2, "NA", 2004, 1), (7, "NA", None, 3)], key=repr)
 
 
+def test_fact_is_computed_once_for_a_refresh(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def medal(value):
+        computed.add(1)
+        return value
+
+    rows = spark.createDataFrame([(1, "Gold", 2000), (2, "NA", 2004), (3, "NA", None)], "athlete_key long, Medal string, Year int")
+    store = Releases(spark, scratch)
+    refresh_fact_years(store, rows.withColumn("Medal", medal("Medal")), "2024-01-01")
+    assert computed.value == 3 and store.read("fact_by_year").count() == 3
+    assert len(os.listdir(f"{scratch}/fact_by_year")) == 1  # only what the release names
+
+
 def test_history_equals_whole_merge_and_keeps_untouched_files(spark, scratch):
     def snapshot(rows):
         return spark.createDataFrame(rows, PROFILE)
