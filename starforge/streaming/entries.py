@@ -1,34 +1,31 @@
 """Continuous deduplication and medal tally over daily deliveries of raw entries.
 
 Deliveries land as Parquet files in a folder and are read with Structured Streaming in
-arrival order.  The stream is a streaming aggregation per distinct 14-column row, kept in
-the state store, that tracks the row's earliest delivery and the first and last
-micro-batch that saw it (``current_timestamp()`` is constant within a micro-batch, and a
-replayed batch reuses its recorded time).  In update mode each micro-batch emits only the
-rows it touched; a row is new exactly when its first and last batch times are equal.  So
-each batch costs work in proportion to its own size, never a scan of the history, and a
-repeat arriving any number of days later is still recognised.
+arrival order.  Each micro-batch is reduced to its distinct 14-column rows, and those that an
+earlier micro-batch stored already are dropped, so a repeat arriving any number of days later
+is still recognised.  What was seen is known from the stored rows alone: a restart has no state
+to load, and memory does not grow with the history.  Of the stored rows only a digest of each
+is shuffled.
 
 The ``foreachBatch`` handler writes the new rows to their own ``batch_id=N`` folder, and
 the running tally after batch N to ``batch_id=N`` of the tally table, computed from the
 tally of the previous batch plus this batch's increment.  Every write replaces only the
-folder of its own batch id and depends only on this batch's emitted rows and earlier
-tallies, so a micro-batch replayed after a failure or restart rewrites identical output.
-Large state is best kept in the RocksDB state store provider (see
-:data:`starforge.session.RECOMMENDED_CONF`).
+folder of its own batch id and depends only on this batch's rows and the folders of earlier
+ones, so a micro-batch replayed after a failure or restart rewrites identical output.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.config import ENTRY_COLUMNS, LOAD_DATE, NO_MEDAL
 from starforge.functions.scalars import is_medal
-from starforge.sources.tables import folder_contents
+from starforge.sources.tables import folder_contents, path_exists
 
 BATCH = "batch_id"
 
@@ -57,19 +54,31 @@ def stored_before(spark: SparkSession, path: str, batch_id: int | None = None) -
     return spark.read.parquet(f"{path}/{BATCH}={max(earlier)}") if earlier else None
 
 
-def seen_rows(stream: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
-    """Streaming aggregate per distinct row: earliest delivery, first and last batch time."""
-    stamped = stream.withColumn("_batch_ts", F.current_timestamp())
-    return stamped.groupBy(*columns).agg(
-        F.min(LOAD_DATE).alias("first_load"),
-        F.min("_batch_ts").alias("_first_batch"),
-        F.max("_batch_ts").alias("_last_batch"),
-    )
+def row_digest(columns: list[str]) -> Column:
+    """128 bits of SHA-256 over the exact text of ``columns``, each led by its length, so that nulls
+    and neighbouring values cannot be taken for one another."""
+    texts = [F.col(c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
 
+def store_new_rows(batch: DataFrame, path: str, batch_id: int, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
+    """Store the distinct rows of a micro-batch that no earlier one stored under ``path``.
 
-def new_in_batch(touched: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
-    """Rows of an update-mode micro-batch that no earlier micro-batch had seen."""
-    return touched.filter(F.col("_first_batch") == F.col("_last_batch")).select(*columns, "first_load")
+    ``first_load`` is the earliest delivery of each row in its micro-batch.  Rows are grouped by
+    their digest, so the comparison with stored ones needs no further shuffle of whole rows.
+    Returns the stored rows.
+    """
+    spark, schema = batch.sparkSession, batch.select(*columns, "first_load").schema
+    rows = batch.groupBy(row_digest(columns).alias("_row")).agg(
+        F.first(F.struct(*columns)).alias("_values"), F.min("first_load").alias("first_load"))
+    if path_exists(spark, path):
+        stored = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(path)
+        seen = stored.where(F.col(BATCH) < batch_id).select(row_digest(columns).alias("_row"))
+        rows = rows.join(seen, "_row", "left_anti")
+    target = f"{path}/{BATCH}={batch_id}"
+    rows.select("_values.*", "first_load").write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)
 
 
 def tally_increment(new_rows: DataFrame) -> DataFrame:
@@ -91,14 +100,11 @@ def add_tallies(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
 
 
 def process_entry_batch(layout: EntryStreamLayout, columns: list[str] = ENTRY_COLUMNS):
-    """The ``foreachBatch`` handler over the touched rows: store new rows and the tally."""
-
-    def handle(touched: DataFrame, batch_id: int) -> None:
-        spark = touched.sparkSession
-        target = f"{layout.distinct_entries}/{BATCH}={batch_id}"
-        new_in_batch(touched, columns).write.mode("overwrite").parquet(target)
-        stored_new = spark.read.parquet(target)
-        previous = stored_before(spark, layout.tally, batch_id)
+    """The ``foreachBatch`` handler over arrived rows with their ``first_load``: store new rows and the tally."""
+
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        stored_new = store_new_rows(arrived, layout.distinct_entries, batch_id, columns)
+        previous = stored_before(arrived.sparkSession, layout.tally, batch_id)
         tally = add_tallies(previous, tally_increment(stored_new))
         tally.write.mode("overwrite").parquet(f"{layout.tally}/{BATCH}={batch_id}")
 
@@ -118,12 +124,8 @@ def start_entry_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    touched = seen_rows(reader.parquet(landing))
-    writer = (
-        touched.writeStream.outputMode("update")
-        .foreachBatch(process_entry_batch(layout))
-        .option("checkpointLocation", layout.checkpoint)
-    )
+    arrived = reader.parquet(landing).withColumnRenamed(LOAD_DATE, "first_load")
+    writer = arrived.writeStream.foreachBatch(process_entry_batch(layout)).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

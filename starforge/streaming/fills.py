@@ -1,7 +1,7 @@
 """Imputation means that follow the deliveries, from sums that add up.
 
 The stored table holds, per delivery and measure, the sum and the counts that the delivery added.
-A new delivery brings its own; earlier entries are not read again.  From these few rows come the
+A new delivery brings its own; earlier entries only tell which of its rows are repeats.  From these few rows come the
 mean after each delivery, the value that fills gaps, and how many earlier gaps it fills anew,
 each of which opens a new version of an athlete.
 """
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.config import BODY_COLUMNS, ENTRY_COLUMNS, LOAD_DATE
 from starforge.functions.scalars import differs, round_half_up_int
 from starforge.operators.cleanse import lenient_ints
-from starforge.streaming.entries import BATCH, new_in_batch, seen_rows, stored_before
+from starforge.streaming.entries import BATCH, store_new_rows, stored_before
 
 DELIVERY = "_delivery"
 KEY = [LOAD_DATE, "column_name"]
@@ -77,15 +77,16 @@ def start_fill_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     columns, path = [*ENTRY_COLUMNS, DELIVERY], f"{root}/fills"
 
-    def store(touched: DataFrame, batch_id: int) -> None:
-        sums, before = added_sums(new_in_batch(touched, columns)), stored_before(touched.sparkSession, path, batch_id)
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        sums = added_sums(store_new_rows(arrived, f"{root}/entries", batch_id, columns))
+        before = stored_before(arrived.sparkSession, path, batch_id)
         if before is not None:
             sums = before.select(*KEY, *ADDED).unionByName(sums)
         sums = sums.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in ADDED])
         fill_drift(sums).write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
-    writer = seen_rows(with_delivery_marks(reader.parquet(landing)), columns).writeStream.outputMode("update")
-    return writer.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    arrived = with_delivery_marks(reader.parquet(landing)).withColumnRenamed(LOAD_DATE, "first_load")
+    return arrived.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
 
 
 def current_fills(spark: SparkSession, root: str) -> DataFrame:

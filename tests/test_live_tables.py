@@ -62,6 +62,13 @@ def test_fills_follow_the_deliveries(spark, scratch, stops):
     assert [tuple(r)[2:] for r in weights][-1] == (0, 7, None, None, 0)
 
 
+def test_fill_stream_keeps_no_state_in_memory(spark, scratch):
+    spark.createDataFrame([entry(1, 2000, "20") + (DAYS[0],)], ENTRY_SCHEMA).write.parquet(f"{scratch}/in")
+    query = start_fill_stream(spark, f"{scratch}/in", ENTRY_SCHEMA, f"{scratch}/out")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+
+
 def test_late_deliveries_of_one_micro_batch_restate_a_profile_once(spark, scratch):
     out = [scratch + "/in", ENTRY_SCHEMA, scratch + "/out"]
     for arrival in ([(DAYS[2], 2000, "20")], [(DAYS[0], 2004, "24"), (DAYS[1], 2008, "28"), (DAYS[3], 2008, "28")]):

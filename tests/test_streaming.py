@@ -79,6 +79,24 @@ def test_replayed_batch_writes_nothing_twice(spark, scratch):
     assert tally[("WES", 2004)] == (1, 1)
 
 
+def test_entry_stream_keeps_no_state_in_memory(spark, scratch):
+    land(spark, f"{scratch}/landing", *DELIVERIES[0])
+    layout = entry_stream.EntryStreamLayout(f"{scratch}/out")
+    query = entry_stream.start_entry_stream(spark, f"{scratch}/landing", ENTRY_SCHEMA, layout)
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+
+
+def test_rows_alike_but_for_nulls_and_neighbours_are_all_stored(spark, scratch):
+    # values made up for the test
+    rows = [("ab", None), (None, "ab"), ("a", "b"), ("", "ab"), ("-", None), (None, None), ("1:a", ""), ("", "")]
+    batch = spark.createDataFrame([r + (DAY1,) for r in rows], "x string, y string, first_load timestamp_ntz")
+    first = entry_stream.store_new_rows(batch.limit(4), f"{scratch}/rows", 0, ["x", "y"])
+    later = entry_stream.store_new_rows(batch.union(batch), f"{scratch}/rows", 1, ["x", "y"])
+    assert first.count() == 4
+    assert sorted((tuple(r) for r in first.union(later).select("x", "y").collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_file_ingest_equals_batch_reader(spark, scratch):
     files = {
         "athlete_events_20240101_00000000.csv": DIRTY_CSV,
