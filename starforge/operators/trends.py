@@ -60,7 +60,8 @@ def monthly_rosters(versions: DataFrame) -> DataFrame:
 
     Months run from the earliest to the latest ``valid_from``.  Where versions of an athlete
     overlap, the latest one counts.  ``moved_in`` counts athletes who belonged to another
-    country a month before.
+    country a month before.  Versions are brought together by athlete before they are spread over
+    their months, so the many rows of the months are not shuffled.
     """
     def month_from(ts: F.Column) -> F.Column:
         """The first start of a month that is not before ``ts``."""
@@ -69,9 +70,11 @@ def monthly_rosters(versions: DataFrame) -> DataFrame:
 
     newest = versions.agg(F.max(VALID_FROM))
     end = F.least(F.col(VALID_TO) - F.expr("INTERVAL 1 MICROSECOND"), newest.scalar())
-    spans = versions.select("*", month_from(F.col(VALID_FROM)).alias("_from"), end.alias("_to")).where("_from <= _to")
+    spans = versions.where(F.col("ID").isNotNull()).select(
+        "ID", VALID_FROM, ATHLETE_KEY, "NOC", "Height", "Weight", month_from(F.col(VALID_FROM)).alias("_from"), end.alias("_to")
+    ).where("_from <= _to").repartition("ID")
     monthly = spans.withColumn("month", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))))
-    latest = monthly.where(F.col("ID").isNotNull()).groupBy("ID", "month").agg(
+    latest = monthly.groupBy("ID", "month").agg(
         F.max(F.struct(VALID_FROM, ATHLETE_KEY, "NOC", "Height", "Weight")).alias("_v")
     ).select("ID", "month", "_v.NOC", "_v.Height", "_v.Weight")
     by_month = Window.partitionBy("ID").orderBy("month")

@@ -3,6 +3,7 @@
 import os
 import re
 
+from starforge.operators import trends
 from starforge.plans import queries
 
 
@@ -34,3 +35,9 @@ def test_small_member_lookups_are_broadcast(spark, data_root):
     plan = final_part(executed_plan(queries.build_fact(spark, os.path.join(data_root, "sf0.001"))))
     assert re.search(r"BroadcastHashJoin \[Event#\d+, Sport#\d+\]", plan), plan
     assert re.search(r"BroadcastHashJoin \[Year#\d+, Season#\d+, City#\d+\]", plan), plan
+
+
+def test_monthly_rosters_shuffle_versions_not_months(spark, data_root):
+    plan = final_part(executed_plan(trends.monthly_rosters(queries.versions(spark, os.path.join(data_root, "sf0.001")))))
+    assert len(re.findall(r"Exchange hashpartitioning\(ID#", plan)) == 1, plan
+    assert not re.search(r"Exchange hashpartitioning\(ID#\d+L, month", plan), plan
