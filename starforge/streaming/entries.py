@@ -62,6 +62,17 @@ def row_digest(columns: list[str]) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
 
 
+def distinct_rows(batch: DataFrame, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
+    """One row for each digest (``_row``) of a micro-batch: its ``_values`` and its earliest ``first_load``.
+
+    Rows are dealt by their digest before they are grouped: a task that reads a large file passes
+    its rows on at once instead of sorting them all first, which would spare few, as most are new.
+    """
+    dealt = batch.select(*columns, "first_load", row_digest(columns).alias("_row")).repartition("_row")
+    return dealt.groupBy("_row").agg(
+        F.first(F.struct(*columns)).alias("_values"), F.min("first_load").alias("first_load"))
+
+
 def store_new_rows(batch: DataFrame, path: str, batch_id: int, columns: list[str] = ENTRY_COLUMNS) -> DataFrame:
     """Store the distinct rows of a micro-batch that no earlier one stored under ``path``.
 
@@ -70,8 +81,7 @@ def store_new_rows(batch: DataFrame, path: str, batch_id: int, columns: list[str
     Returns the stored rows.
     """
     spark, schema = batch.sparkSession, batch.select(*columns, "first_load").schema
-    rows = batch.groupBy(row_digest(columns).alias("_row")).agg(
-        F.first(F.struct(*columns)).alias("_values"), F.min("first_load").alias("first_load"))
+    rows = distinct_rows(batch, columns)
     if path_exists(spark, path):
         stored = spark.read.schema(StructType([*schema, StructField(BATCH, LongType())])).parquet(path)
         seen = stored.where(F.col(BATCH) < batch_id).select(row_digest(columns).alias("_row"))

@@ -97,6 +97,13 @@ def test_rows_alike_but_for_nulls_and_neighbours_are_all_stored(spark, scratch):
     assert sorted((tuple(r) for r in first.union(later).select("x", "y").collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_arrived_rows_are_not_sorted_where_they_are_read(spark):
+    batch = spark.createDataFrame([ROW_A + (DAY1,)], ENTRY_SCHEMA).withColumnRenamed("load_date", "first_load")
+    plan = entry_stream.distinct_rows(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan
+    assert not any(step in plan.split("Exchange", 1)[1] for step in ("Sort", "Aggregate"))
+
+
 def test_file_ingest_equals_batch_reader(spark, scratch):
     files = {
         "athlete_events_20240101_00000000.csv": DIRTY_CSV,
