@@ -465,9 +465,9 @@ def apply_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     from starforge.plans.replay import apply_late_batches as apply, replay_snapshot_batches
 
     snapshots, existing = source(spark, data_dir, "athlete_snapshots"), versions(spark, data_dir)
-    root = work_dir(spark, "late-batches")
-    replay_snapshot_batches(spark, snapshots, existing, root)
-    return apply(spark, snapshots, existing, f"{root}/dim_athlete", f"{root}/in_time_order")
+    root, stored = work_dir(spark, "late-batches"), []
+    replay_snapshot_batches(spark, snapshots, existing, root, applied=lambda ts, dim: stored.append((ts, dim)))
+    return apply(spark, snapshots, existing, f"{root}/dim_athlete", f"{root}/in_time_order", stored)
 
 
 def version_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

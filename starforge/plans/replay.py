@@ -8,7 +8,8 @@ after every applied batch, which also cuts the lineage between batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,12 +100,22 @@ def replay_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, f"{root}/batch_log", LOG_SCHEMA)
 
 
+def in_order_so_far(snapshots: DataFrame, stored: Iterable[tuple[object, DataFrame]]) -> tuple | None:
+    """The last of the ``stored`` (as-of time, dimension) pairs before any batch that a newer one overtook."""
+    times = [b["snapshot_ts"] for b in batch_calendar(snapshots, ["arrived", "snapshot_ts"])]
+    overtaken = [ts for ts, newest in zip(times, accumulate(times, max)) if ts < newest]
+    kept = [pair for pair in stored if not overtaken or pair[0] < min(overtaken)]
+    return kept[-1] if kept else None
+
+
 def apply_late_batches(spark: SparkSession, snapshots: DataFrame, existing: DataFrame, published: str,
-                       root: str) -> DataFrame:
+                       root: str, stored: Iterable[tuple[object, DataFrame]] = ()) -> DataFrame:
     """Bring batches that arrived late into the published dimension at their own time.
 
     ``published`` is the path of the dimension that a replay in arrival order made from
-    ``existing``.  The history is merged anew in time order under ``root``.  Rows of
+    ``existing``, and ``stored`` the as-of time of each batch it applied with the dimension stored
+    after it.  From the first batch that a newer one overtook, or from ``existing`` if nothing is
+    ``stored`` before it, the history is merged anew in time order under ``root``.  Rows of
     ``existing`` keep their keys, and a version that a batch opened keeps the key published
     for its ID and start.  Versions new to the published dimension are keyed after its
     largest key, by start, then ID.  The published table is replaced once all has been
@@ -113,7 +124,10 @@ def apply_late_batches(spark: SparkSession, snapshots: DataFrame, existing: Data
     spec, opening = ATHLETE_SPEC, [*ATHLETE_SPEC.natural_keys, VALID_FROM]
     cols = version_columns(spec)
     before = read_table(spark, published)
-    history = replay_snapshot_batches(spark, snapshots, existing, root, by_time=True).select(*cols)
+    start, anew = existing, snapshots
+    if in_order := in_order_so_far(snapshots, stored):
+        start, anew = in_order[1], snapshots.where(F.col("snapshot_ts") > ts_literal(in_order[0]))
+    history = replay_snapshot_batches(spark, anew, start, root, by_time=True).select(*cols)
     by_batch = F.col(ATHLETE_KEY) > max_key(existing, ATHLETE_KEY)
     known = before.where(by_batch).select(*opening, F.col(ATHLETE_KEY).alias("_published"))
     opened = history.where(by_batch).join(known, opening, "left")

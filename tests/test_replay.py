@@ -1,11 +1,13 @@
 """Snapshot replay against a brute-force Python implementation of the same rules."""
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
-from starforge.plans import queries
+from starforge.plans import queries, replay
+from starforge.sources.tables import folder_contents
 
 TRACKED = ["Age", "Height", "Weight", "Team", "NOC"]
 PROFILE = ["ID", "Name", "Sex", "Age", "Height", "Weight", "Team", "NOC"]
@@ -82,6 +84,29 @@ def test_late_batches_take_their_place_and_keys_stay(spark, data_root, dataset):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+def test_batches_before_the_first_late_one_are_not_merged_again(spark, scratch):
+    # master data made up for the test: the batch of day 3 arrives after that of day 4
+    def day(n):
+        return dt.datetime(2024, 1, n)
+
+    profile = "ID bigint, Name string, Sex string, Age int, Height int, Weight int, Team string, NOC string"
+    batches = [(1, 1), (2, 2), (4, 4), (3, 5), (6, 6)]
+    snapshots = spark.createDataFrame(
+        [(day(ts), day(arrived), 1, "Ada", "F", 20 + ts, 170, 60, "N", "NOR") for ts, arrived in batches],
+        f"snapshot_ts timestamp_ntz, received_at timestamp_ntz, {profile}")
+    existing = spark.createDataFrame(
+        [(1, "Ada", "F", 20, 170, 60, "N", "NOR", 5, dt.datetime(2023, 1, 1), None, True, dt.datetime(2023, 1, 1))],
+        f"{profile}, athlete_key bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, current_flag boolean, "
+        "date_insert timestamp_ntz")
+    stored = []
+    replay.replay_snapshot_batches(spark, snapshots, existing, scratch, applied=lambda ts, dim: stored.append((ts, dim)))
+    dim = replay.apply_late_batches(spark, snapshots, existing, f"{scratch}/dim_athlete", f"{scratch}/anew", stored)
+    got = sorted((r.valid_from, r.valid_to, r.Age, r.athlete_key) for r in dim.collect())
+    assert got == [(dt.datetime(2023, 1, 1), day(1), 20, 5), (day(1), day(2), 21, 6), (day(2), day(3), 22, 7),
+                   (day(3), day(4), 23, 10), (day(4), day(6), 24, 8), (day(6), None, 26, 9)]
+    assert len(folder_contents(spark, f"{scratch}/anew/dim_athlete")) == 3
+
+
 def brute_force_log(path: str) -> list[tuple]:
     """Per batch: (batch_no, snapshot_ts, status, the eight merge counts or Nones)."""
     con = duckdb.connect()
